@@ -68,7 +68,10 @@ def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int, s
     of each slice survive; the final ranking sees at most ``k * spread`` rows
     per group.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    from pyspark.sql.types import MapType
+
+    hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in hashable]), F.lit(spread))
     pre = Window.partitionBy(*by, "_salt").orderBy(*order)
     final = Window.partitionBy(*by).orderBy(*order)
     return (
