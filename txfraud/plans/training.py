@@ -269,16 +269,23 @@ def train_request_model(spark: SparkSession, root: str, path: str) -> PipelineMo
 
 
 def answer_requests(validated: DataFrame, fitted: PipelineModel) -> DataFrame:
-    """``pred`` for valid requests, ``error`` text for invalid ones; one row each."""
-    feats = validated.withColumn("terminal_id", F.col("terminal_id").cast("double"))
-    good = model.score(fitted, feats.filter(F.col("valid"))).select(
-        "request_id", "valid", F.col("prediction").alias("pred"), F.lit(None).cast("string").alias("error")
+    """``pred`` for valid requests, ``error`` text for invalid ones; one row each.
+
+    One projection over all requests: invalid ones are scored on zero-filled
+    features and their prediction is discarded, so the plan needs no union
+    and works unchanged on a stream.
+    """
+    feats = validated.withColumns(
+        {f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in REQUEST_NUMERIC}
     )
-    bad = feats.filter(~F.col("valid")).select(
-        "request_id", "valid", F.lit(None).cast("int").alias("pred"),
-        F.concat(F.lit("invalid request: "), F.col("cause")).alias("error"),
+    scored = fitted.transform(feats)
+    valid = F.col("valid")
+    return scored.select(
+        "request_id",
+        valid.alias("valid"),
+        F.when(valid, F.col("prediction").cast("int")).alias("pred"),
+        F.when(~valid, F.concat(F.lit("invalid request: "), F.col("cause"))).alias("error"),
     )
-    return good.unionByName(bad)
 
 
 def score_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -41,50 +41,58 @@ def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(strip_outer_whitespace("value").alias("value"))
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _typed(text: Column, kind: str, allow_nan: bool = False) -> Column:
     """Parse one non-empty field strictly; null when it does not parse."""
     if kind in ("int", "bigint"):
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(kind))
     if kind == "float":
         v = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("float"))
-        return F.when(F.abs(v.cast("double")) <= F.lit(_FLOAT_MAX), v)
+        finite = F.when(F.abs(v.cast("double")) <= F.lit(_FLOAT_MAX), v)
+        if allow_nan:
+            return F.when(text == "NaN", F.lit(float("nan")).cast("float")).otherwise(finite)
+        return finite
     if kind == "timestamp":
         return F.when(text.rlike(DATETIME_PATTERN), F.try_to_timestamp(text, F.lit(WIRE_TIME_FORMAT)))
     raise ValueError(kind)
 
 
-def parse_wire(value: str | Column = "value") -> Column:
-    """Struct of ``malformed`` and the nine typed fields of a wire line.
+def parse_lines(lines: DataFrame, value: str = "value", allow_nan: bool = False) -> DataFrame:
+    """Append ``malformed`` and the nine typed fields of each wire line.
 
     The line is trimmed of surrounding spaces, tabs, CR and LF and split on
     commas without quoting.  It is well formed when it has exactly nine
     fields, a transaction id, and every non-empty field parses as its type;
     empty fields are missing.  Otherwise every field is null.  Times are read
-    in the session time zone, which jobs pin to UTC.
+    in the session time zone, which jobs pin to UTC.  ``allow_nan`` also
+    accepts the amount ``NaN`` (as written by :mod:`txfraud.sources.publish`).
+
+    The steps are separate projections (split once, then field texts, then
+    typed values), so each intermediate is evaluated once per row.  The
+    verdict leaves through ``inline``: a filter on ``malformed`` or a field
+    cannot be pushed below the generator, so it never re-evaluates the parse
+    inside the filter.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    parts = F.split(strip_outer_whitespace(v), ",", -1)
-    texts, typed, ok = {}, {}, []
-    for i, (name, kind) in enumerate(_FIELD_TYPES.items()):
-        raw = F.get(parts, i)
-        text = F.when(raw != "", raw)
-        texts[name] = text
-        typed[name] = _typed(text, kind)
-        ok.append(text.isNull() | typed[name].isNotNull())
-    good = (F.size(parts) == 9) & texts["transaction_id"].isNotNull()
-    for cond in ok:
-        good = good & cond
-    good = F.coalesce(good, F.lit(False))
-    return F.struct(
-        (~good).alias("malformed"),
-        *[F.when(good, typed[c]).alias(c) for c in TRANSACTION_COLUMNS],
+    names = list(_FIELD_TYPES)
+    keep = [c for c in lines.columns if c not in names]
+    parts = lines.withColumn("_parts", F.split(strip_outer_whitespace(F.col(value)), ",", -1))
+    texts = parts.select(
+        *keep,
+        (F.size("_parts") == 9).alias("_nine"),
+        *[F.when(F.get(F.col("_parts"), i) != "", F.get(F.col("_parts"), i)).alias(f"_t{i}") for i in range(9)],
     )
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``malformed`` and the nine typed fields; other columns kept."""
-    keep = [c for c in lines.columns if c != "_p"]
-    return lines.select(*keep, parse_wire("value").alias("_p")).select(*keep, "_p.*")
+    typed = texts.select(
+        *keep, "_nine", *[f"_t{i}" for i in range(9)],
+        *[_typed(F.col(f"_t{i}"), _FIELD_TYPES[n], allow_nan).alias(f"_v{i}") for i, n in enumerate(names)],
+    )
+    good = F.col("_nine") & F.col("_t0").isNotNull()
+    for i in range(9):
+        good = good & (F.col(f"_t{i}").isNull() | F.col(f"_v{i}").isNotNull())
+    judged = typed.select(*keep, *[f"_v{i}" for i in range(9)], F.coalesce(good, F.lit(False)).alias("_good"))
+    verdict = F.struct(
+        (~F.col("_good")).alias("malformed"),
+        *[F.when(F.col("_good"), F.col(f"_v{i}")).alias(n) for i, n in enumerate(names)],
+    )
+    return judged.select(*keep, F.inline(F.array(verdict)))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
