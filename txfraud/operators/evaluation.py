@@ -9,19 +9,52 @@ it, using the range-bucketed running sum of :mod:`txfraud.operators.ranking`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfraud.functions.columns import utc_date
 from txfraud.operators.ranking import sum_before
 
 
+def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int) -> DataFrame:
+    """Add ``_bucket``: ranges of ``score`` cut at approximate quantiles.
+
+    Bucket numbers grow with the score and equal scores share a bucket, so
+    ordering inside buckets plus bucket order is the global order.  Cutting
+    at quantiles of the distinct scores keeps buckets balanced however the
+    scores are distributed.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    key = F.col(score).cast("double")
+    q = F.percentile_approx(key, probs, 10000).alias("_bounds")
+    if by:
+        # One row per group with a fixed-size array; AQE broadcasts it when
+        # its measured size is small and shuffles otherwise.
+        bounds = per_score.groupBy(*by).agg(q)
+        return per_score.join(bounds, by).withColumn(
+            "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < key))
+        ).drop("_bounds")
+    row = per_score.agg(q).first()
+    edges = sorted(set(row[0])) if row and row[0] else []
+    if not edges:
+        return per_score.withColumn("_bucket", F.lit(0))
+    return per_score.withColumn("_bucket", F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]), lambda b: b < key)))
+
+
 def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: list[str] | None = None,
             weight: str | None = None, buckets: int = 256) -> DataFrame:
     """Exact ROC AUC per ``by`` group: columns ``by..., positives, negatives, roc_auc``.
 
     ``positives``/``negatives`` are class weights (row counts when
     unweighted).  ``roc_auc`` is null when a class has zero weight.
+
+    Plan: (1) fraud weight ``p`` and legitimate weight ``n`` per distinct
+    score (partial aggregation); (2) scores cut into quantile buckets; (3) an
+    ordered window inside each bucket gives the legitimate weight below each
+    score within its bucket, and the same partitioning aggregates each
+    bucket to its inner sum and totals; (4) the tiny per-bucket table adds,
+    for every bucket, its fraud weight times the legitimate weight of all
+    lower buckets.  No step orders all scores in one task.
     """
     by = list(by or [])
     w = F.col(weight) if weight else F.lit(1)
@@ -30,12 +63,18 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: li
         F.sum(F.when(y == 1, w).otherwise(0)).alias("_p"),
         F.sum(F.when(y == 0, w).otherwise(0)).alias("_n"),
     )
-    ranked = sum_before(per_score, by, score, ["_n"], buckets)
-    pairs = F.col("_p") * (F.col("_n_before") + F.col("_n") / 2.0)
-    agg = ranked.groupBy(*by).agg(
-        F.sum("_p").alias("positives"),
-        F.sum("_n").alias("negatives"),
-        F.sum(pairs).alias("_wins"),
+    bucketed = _score_buckets(per_score, by, score, buckets)
+    inside = Window.partitionBy(*by, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_n").over(inside), F.lit(0))
+    per_bucket = (
+        bucketed.withColumn("_inner", F.col("_p") * (below + F.col("_n") / 2.0))
+        .groupBy(*by, "_bucket")
+        .agg(F.sum("_inner").alias("_inner"), F.sum("_p").alias("_bp"), F.sum("_n").alias("_bn"))
+    )
+    lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("_inner") + F.col("_bp") * F.coalesce(F.sum("_bn").over(lower), F.lit(0))
+    agg = per_bucket.withColumn("_wins", wins).groupBy(*by).agg(
+        F.sum("_bp").alias("positives"), F.sum("_bn").alias("negatives"), F.sum("_wins").alias("_wins")
     )
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),
