@@ -163,19 +163,29 @@ def tune(train: DataFrame, reg_params: list[float] = REG_PARAMS, max_iters: list
     valid_x.persist(StorageLevel.MEMORY_AND_DISK)
     grid = [(r, m) for r in reg_params for m in max_iters]
 
-    def evaluate(point):
+    def fit_point(point):
         reg, iters = point
-        lr_model = logistic(reg, iters, label).fit(fit_x)
-        scored = lr_model.transform(valid_x).select(label, fraud_probability().alias("probability"))
-        row = roc_auc(scored, "probability", label).first()
-        return reg, iters, None if row is None else row.roc_auc
+        return logistic(reg, iters, label).fit(fit_x)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(evaluate, grid))
+            fitted = list(pool.map(fit_point, grid))
+        # Score every grid point's model on the validation rows in one plan
+        # and compute all validation AUCs with one grouped AUC query.
+        probs = []
+        for i, lr_model in enumerate(fitted):
+            w = lr_model.coefficients.toArray().tolist()
+            margin = F.lit(float(lr_model.intercept))
+            vec = vector_to_array("scaled_features")
+            for j, wj in enumerate(w):
+                margin = margin + vec[j] * F.lit(float(wj))
+            probs.append(F.struct(F.lit(i).alias("grid"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability")))
+        stacked = valid_x.select(label, F.inline(F.array(*probs)))
+        aucs = {r.grid: r.roc_auc for r in roc_auc(stacked, "probability", label, by=["grid"]).collect()}
     finally:
         fit_x.unpersist()
         valid_x.unpersist()
+    results = [(reg, iters, aucs.get(i)) for i, (reg, iters) in enumerate(grid)]
     best = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else float("-inf"), -i))
     reg, iters, _ = results[best]
     model = fraud_pipeline(reg, iters, numeric, categorical, label).fit(train)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txfraud.operators import features, model, runs, sampling
 from txfraud.operators.evaluation import roc_auc
 from txfraud.operators.history import promotion_decisions
-from txfraud.plans.cleaning import STRICT_TRANSACTIONS_SQL, clean_batch_strict, repaired
+from txfraud.plans.cleaning import STRICT_TRANSACTIONS_SQL, repaired, strict
 from txfraud.schema import ROC_AUC, RUN_METRICS_SCHEMA, RUNS_SCHEMA
 from txfraud.session import work_path
 from txfraud.sources.tables import read_table
@@ -52,9 +52,15 @@ FROM x, m
 
 
 def training_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Strict-cleaned labelled rows with model features, from a written table."""
-    strict = clean_batch_strict(spark, root, out=None if store is None else f"{store}/clean")
-    return features.add_features(strict).filter(F.col("tx_fraud").isin(0, 1))
+    """Strict-cleaned labelled rows with model features, from a written table.
+
+    The rows are written once (unpartitioned; training scans all of them)
+    and read back, which cuts the lineage before the iterative fits.
+    """
+    path = f"{store}/training_rows" if store else work_path(spark, "training_rows", fresh=True)
+    rows = features.add_features(strict(spark, root)).filter(F.col("tx_fraud").isin(0, 1))
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
