@@ -9,6 +9,7 @@ it, using the range-bucketed running sum of :mod:`txfraud.operators.ranking`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +37,23 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
         ).drop("_bounds")
     row = per_score.agg(q).first()
     edges = sorted(set(row[0])) if row and row[0] else []
+    return bucketize(per_score, key, edges, "_bucket")
+
+
+def bucketize(df: DataFrame, value: Column, edges: list[float], out: str) -> DataFrame:
+    """Add ``out``: the range of ``value`` between sorted ``edges`` (binary search).
+
+    Uses Spark ML's ``Bucketizer``; equal values share a bucket and bucket
+    numbers grow with the value.
+    """
+    from pyspark.ml.feature import Bucketizer
+
     if not edges:
-        return per_score.withColumn("_bucket", F.lit(0))
-    return per_score.withColumn("_bucket", F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges]), lambda b: b < key)))
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf"), *edges, float("inf")]
+    tmp = f"{out}_value"
+    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    return b.transform(df.withColumn(tmp, value)).drop(tmp).withColumn(out, F.col(out).cast("int"))
 
 
 def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: list[str] | None = None,
@@ -55,14 +70,32 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: li
     bucket to its inner sum and totals; (4) the tiny per-bucket table adds,
     for every bucket, its fraud weight times the legitimate weight of all
     lower buckets.  No step orders all scores in one task.
+
+    With ``by`` the bucket bounds are joined per group and the whole plan is
+    one lazy query.  Without it the per-score table is persisted, the bounds
+    are read from it, and the one-row result is computed right away, so the
+    input is scanned once.
     """
     by = list(by or [])
     w = F.col(weight) if weight else F.lit(1)
     y = F.col(label)
     per_score = df.filter(y.isin(0, 1) & F.col(score).isNotNull()).groupBy(*by, score).agg(
-        F.sum(F.when(y == 1, w).otherwise(0)).alias("_p"),
-        F.sum(F.when(y == 0, w).otherwise(0)).alias("_n"),
+        F.sum(F.when(y == 1, w).otherwise(0)).cast("bigint" if weight is None else "double").alias("_p"),
+        F.sum(F.when(y == 0, w).otherwise(0)).cast("bigint" if weight is None else "double").alias("_n"),
     )
+    if by:
+        return _auc_from_scores(per_score, by, score, buckets)
+    per_score = per_score.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _auc_from_scores(per_score, by, score, buckets)
+        rows = result.collect()
+        schema = result.schema
+    finally:
+        per_score.unpersist()
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _auc_from_scores(per_score: DataFrame, by: list[str], score: str, buckets: int) -> DataFrame:
     bucketed = _score_buckets(per_score, by, score, buckets)
     inside = Window.partitionBy(*by, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("_n").over(inside), F.lit(0))
@@ -95,9 +128,7 @@ def binned_roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud",
     probs = [i / bins for i in range(1, bins)]
     row = rows.agg(F.percentile_approx(F.col(score).cast("double"), probs, 10 * bins)).first()
     bounds = sorted(set(row[0])) if row and row[0] else []
-    edges = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    s = F.col(score).cast("double")
-    binned = rows.withColumn("_bin", F.size(F.filter(edges, lambda b: b < s)))
+    binned = bucketize(rows, F.col(score).cast("double"), bounds, "_bin")
     return roc_auc(binned, "_bin", label).select("roc_auc")
 
 
@@ -162,33 +193,39 @@ def cut_for_fp_cap(df: DataFrame, score: str = "score", label: str = "tx_fraud",
     legitimate scores fits the cap, found with a descending running sum.
     When every legitimate row fits, all rows may be flagged and the cut is
     one below the lowest score.  Returns ``cut, fp_share, recall``.
+
+    Rows are reduced once to counts per distinct score and class, which are
+    persisted; totals, the running sum and the counts at the cut all read
+    that table.
     """
     y = F.col(label)
-    totals = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(y == 0).alias("legit"),
-        F.min(score).alias("lowest"),
-    ).first()
-    rows, legit, lowest = totals["rows"], totals["legit"], totals["lowest"]
-    allowed = rows // cap_denominator
-    if rows == 0:
-        cut = None
-    elif legit <= allowed:
-        cut = int(lowest) - 1
-    else:
-        per_score = df.filter(y == 0).groupBy(score).agg(F.count(F.lit(1)).alias("_c"))
-        above = sum_before(per_score, [], score, ["_c"], buckets, descending=True)
-        best = above.filter(F.col("_c_before") <= allowed).agg(F.min(score)).first()[0]
-        cut = int(best)
-    predicted = F.col(score) > F.lit(cut)
-    out = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(predicted & (y == 0)).alias("_fp"),
-        F.count_if(predicted & (y == 1)).alias("_tp"),
-        F.count_if(y == 1).alias("_pos"),
-    )
-    return out.select(
-        F.lit(cut).cast("bigint").alias("cut"),
-        F.when(F.col("_rows") > 0, F.col("_fp") / F.col("_rows")).alias("fp_share"),
-        F.when(F.col("_pos") > 0, F.col("_tp") / F.col("_pos")).alias("recall"),
+    per_score = df.groupBy(score).agg(
+        F.count(F.lit(1)).alias("_all"),
+        F.count_if(y == 0).alias("_c"),
+        F.count_if(y == 1).alias("_f"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = per_score.agg(
+            F.sum("_all").alias("rows"), F.sum("_c").alias("legit"), F.sum("_f").alias("frauds"),
+            F.min(score).alias("lowest"),
+        ).first()
+        rows, legit, frauds, lowest = totals["rows"] or 0, totals["legit"] or 0, totals["frauds"] or 0, totals["lowest"]
+        allowed = rows // cap_denominator
+        if rows == 0:
+            cut = None
+        elif legit <= allowed:
+            cut = int(lowest) - 1
+        else:
+            above = sum_before(per_score.filter(F.col("_c") > 0), [], score, ["_c"], buckets, descending=True)
+            cut = int(above.filter(F.col("_c_before") <= allowed).agg(F.min(score)).first()[0])
+        at_cut = per_score.filter(F.col(score) > F.lit(cut)).agg(
+            F.sum("_c").alias("fp"), F.sum("_f").alias("tp")
+        ).first() if cut is not None else None
+    finally:
+        per_score.unpersist()
+    fp = (at_cut["fp"] or 0) if at_cut else 0
+    tp = (at_cut["tp"] or 0) if at_cut else 0
+    return df.sparkSession.createDataFrame(
+        [(cut, fp / rows if rows else None, tp / frauds if frauds else None)],
+        "cut bigint, fp_share double, recall double",
     )

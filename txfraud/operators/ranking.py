@@ -36,10 +36,14 @@ def sum_before(df: DataFrame, by: list[str], order: str, values: list[str], buck
         d = d.join(bounds, by, "left")
         b = _bucket_of(F.col("_key"), F.col("_bounds"))
     else:
+        from txfraud.operators.evaluation import bucketize
+
         row = d.agg(q).first()
-        arr = [] if row is None or row[0] is None else list(row[0])
-        b = _bucket_of(F.col("_key"), F.array(*[F.lit(float(x)) for x in arr])) if arr else F.lit(0)
-    d = d.withColumn("_bucket", b)
+        edges = [] if row is None or row[0] is None else sorted(set(row[0]))
+        d = bucketize(d, F.col("_key"), edges, "_bucket")
+        b = None
+    if b is not None:
+        d = d.withColumn("_bucket", b)
     if "_bounds" in d.columns:
         d = d.drop("_bounds")
 

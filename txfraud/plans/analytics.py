@@ -232,9 +232,9 @@ REPAIR_AUDIT_SQL = f"""
 WITH k AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY tx_datetime,
-             customer_id NULLS FIRST, coalesce(terminal_id, 0), terminal_id NULLS FIRST, tx_amount NULLS FIRST,
+             customer_id NULLS FIRST, coalesce(terminal_id, 0), tx_amount NULLS FIRST,
              tx_time_seconds NULLS FIRST, tx_time_days NULLS FIRST, tx_fraud NULLS FIRST,
-             tx_fraud_scenario NULLS FIRST) AS rn
+             tx_fraud_scenario NULLS FIRST, terminal_id NULLS FIRST) AS rn
     FROM transactions WHERE tx_datetime IS NOT NULL) WHERE rn = 1)
 SELECT transaction_id, 'terminal_id' AS column, NULL::VARCHAR AS old_value, '0' AS new_value
 FROM k WHERE terminal_id IS NULL
