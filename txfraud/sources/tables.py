@@ -36,11 +36,15 @@ def with_tx_date(df: DataFrame) -> DataFrame:
 def write_transactions(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write cleaned rows as Parquet partitioned by ``tx_date``.
 
-    Date partitions let later jobs prune whole days.  The writer sorts each
-    task's rows by date, so a task keeps one open file at a time.
+    Date partitions let later jobs prune whole days.  Rows arrive here
+    hashed by transaction id, so every task would hold every day and write
+    one small file per day; a ``rebalance`` on ``tx_date`` first gathers each
+    day into partitions of AQE's advisory size (splitting a day that is
+    larger), so files per day follow the day's size instead of the task
+    count.
     """
     out = df if "tx_date" in df.columns else with_tx_date(df)
-    out.write.mode(mode).partitionBy("tx_date").parquet(path)
+    out.hint("rebalance", "tx_date").write.mode(mode).partitionBy("tx_date").parquet(path)
 
 
 def read_partitioned_transactions(spark: SparkSession, path: str) -> DataFrame:
