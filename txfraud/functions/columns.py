@@ -6,6 +6,8 @@ generation; none needs a Python worker.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,16 @@ def day_number(seconds: str | Column) -> Column:
     return F.floor(_col(seconds) / F.lit(SECONDS_PER_DAY)).cast("int")
 
 
+def _draw_text(salt: str | Column, key: str | Column) -> Column:
+    s = F.lit(salt) if isinstance(salt, str) else salt
+    return F.concat(s, F.lit(":"), _col(key).cast("string"))
+
+
+def hash_prefix(salt: str | Column, key: str | Column) -> Column:
+    """First 8 hex digits of md5(salt + ':' + key): the draw as fixed-width text."""
+    return F.substring(F.md5(_draw_text(salt, key)), 1, 8)
+
+
 def uniform(salt: str | Column, key: str | Column) -> Column:
     """Deterministic uniform draw on [0, 1) from a salt and a key.
 
@@ -60,16 +72,29 @@ def uniform(salt: str | Column, key: str | Column) -> Column:
     integer, divided by 2^32.  It depends on the row's values only, so
     samples and splits do not change with row order or partitioning.
     """
-    s = F.lit(salt) if isinstance(salt, str) else salt
-    text = F.concat(s, F.lit(":"), _col(key).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.conv(hash_prefix(salt, key), 16, 10).cast("bigint") / F.lit(4294967296.0)
+
+
+def _threshold_text(p: float) -> str:
+    """8-hex-digit text T with  N / 2^32 < p  exactly when  N < T  (N < 2^32)."""
+    k = math.ceil(p * 4294967296.0)
+    return format(min(max(k, 0), 4294967296), "08x") if k < 4294967296 else "g"
+
+
+def uniform_below(salt: str | Column, key: str | Column, p: float) -> Column:
+    """``uniform(salt, key) < p`` as a comparison of fixed-width hex text.
+
+    Equal to the numeric test for every draw, without converting the digits
+    to a number: lower-case hex of equal width sorts like the numbers.
+    """
+    return hash_prefix(salt, key) < F.lit(_threshold_text(p))
 
 
-def poisson_weight(u: Column) -> Column:
-    """Poisson(0.2) count from a uniform draw: thresholds at most ``u``."""
+def poisson_draw(prefix: Column) -> Column:
+    """Poisson(0.2) count from a draw's hex prefix: thresholds at most the draw."""
     total = F.lit(0)
     for t in POISSON_02_THRESHOLDS:
-        total = total + F.when(u >= F.lit(t), 1).otherwise(0)
+        total = total + F.when(prefix >= F.lit(_threshold_text(t)), 1).otherwise(0)
     return total.cast("int")
 
 

@@ -17,6 +17,15 @@ from txfraud.functions.columns import utc_date
 from txfraud.operators.ranking import sum_before
 
 
+def default_buckets(df: DataFrame, grouped: bool) -> int:
+    """Score buckets for the ordered windows: a few per shuffle partition.
+
+    Grouped AUCs already spread over their groups, so fewer buckets do.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return 32 if grouped else max(64, min(4096, 4 * parts))
+
+
 def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int) -> DataFrame:
     """Add ``_bucket``: ranges of ``score`` cut at approximate quantiles.
 
@@ -27,7 +36,8 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
     """
     probs = [i / buckets for i in range(1, buckets)]
     key = F.col(score).cast("double")
-    q = F.percentile_approx(key, probs, 10000).alias("_bounds")
+    # Bucket edges only need to balance the buckets, not to be exact.
+    q = F.percentile_approx(key, probs, max(1000, 10 * buckets)).alias("_bounds")
     if by:
         # One row per group with a fixed-size array; AQE broadcasts it when
         # its measured size is small and shuffles otherwise.
@@ -57,7 +67,7 @@ def bucketize(df: DataFrame, value: Column, edges: list[float], out: str) -> Dat
 
 
 def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: list[str] | None = None,
-            weight: str | None = None, buckets: int = 256) -> DataFrame:
+            weight: str | None = None, buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC per ``by`` group: columns ``by..., positives, negatives, roc_auc``.
 
     ``positives``/``negatives`` are class weights (row counts when
@@ -77,6 +87,7 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: li
     input is scanned once.
     """
     by = list(by or [])
+    buckets = buckets or default_buckets(df, bool(by))
     w = F.col(weight) if weight else F.lit(1)
     y = F.col(label)
     per_score = df.filter(y.isin(0, 1) & F.col(score).isNotNull()).groupBy(*by, score).agg(

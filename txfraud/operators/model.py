@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txfraud.functions.columns import uniform
+from txfraud.functions.columns import uniform_below
 from txfraud.operators.evaluation import confusion, roc_auc
 
 NUMERIC = ["tx_amount", "tx_time_seconds", "is_zero_terminal"]
@@ -154,8 +154,8 @@ def tune(train: DataFrame, reg_params: list[float] = REG_PARAMS, max_iters: list
     time.  The winner has the highest exact validation ROC AUC (ties to the
     earlier grid point) and is refitted on all of ``train``.
     """
-    u = uniform(salt, "transaction_id")
-    fit_rows, valid_rows = train.filter(u >= validation_share), train.filter(u < validation_share)
+    held = uniform_below(salt, "transaction_id", validation_share)
+    fit_rows, valid_rows = train.filter(~held), train.filter(held)
     features = Pipeline(stages=feature_stages(numeric, categorical)).fit(fit_rows)
     fit_x = features.transform(fit_rows).select("transaction_id", "scaled_features", label)
     valid_x = features.transform(valid_rows).select("transaction_id", "scaled_features", label)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txfraud.functions.columns import poisson_weight, uniform
+from txfraud.functions.columns import hash_prefix, poisson_draw, uniform_below
 
 DEFAULT_SEED = 29
 
@@ -21,12 +21,12 @@ def split_side(df: DataFrame, test_size: float = 0.2, salt: str = "split", key:
                method: str = "hash", seed: int = DEFAULT_SEED) -> DataFrame:
     """Append ``side`` ('train' or 'test'); each row is in exactly one side."""
     if method == "hash":
-        u = uniform(salt, key)
+        in_test = uniform_below(salt, key, test_size)
     elif method == "native":
-        u = F.rand(seed)
+        in_test = F.rand(seed) < test_size
     else:
         raise ValueError(f"unknown split method {method!r}; use 'hash' or 'native'")
-    return df.withColumn("side", F.when(u < test_size, F.lit("test")).otherwise(F.lit("train")))
+    return df.withColumn("side", F.when(in_test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def random_split(df: DataFrame, test_size: float = 0.2, salt: str = "split", key: str = "transaction_id",
@@ -47,9 +47,8 @@ def stratified_side(df: DataFrame, label: str = "tx_fraud", test_size: float = 0
     keep about ``test_size`` of their rows in test.
     """
     salted = F.concat(F.lit(f"{salt}:"), F.col(label).cast("string"))
-    u = uniform(salted, key)
     return df.filter(F.col(label).isin(0, 1)).withColumn(
-        "side", F.when(u < test_size, F.lit("test")).otherwise(F.lit("train"))
+        "side", F.when(uniform_below(salted, key, test_size), F.lit("test")).otherwise(F.lit("train"))
     )
 
 
@@ -79,7 +78,7 @@ def downsample_majority(train: DataFrame, label: str = "tx_fraud", salt: str = "
             "both classes must be present"
         )
     ratio = min(1.0, frauds / legit)
-    return train.filter((y == 1) | ((y == 0) & (uniform(salt, key) < F.lit(ratio))))
+    return train.filter((y == 1) | ((y == 0) & uniform_below(salt, key, ratio)))
 
 
 def bootstrap_weights(df: DataFrame, replicates: int = 10, seed: int = DEFAULT_SEED,
@@ -94,6 +93,6 @@ def bootstrap_weights(df: DataFrame, replicates: int = 10, seed: int = DEFAULT_S
     salt = F.concat(F.lit(f"boot:{seed}:"), r.cast("string"))
     return (
         df.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-        .withColumn("weight", poisson_weight(uniform(salt, key)))
+        .withColumn("weight", poisson_draw(hash_prefix(salt, key)))
         .filter(F.col("weight") > 0)
     )

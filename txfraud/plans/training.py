@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txfraud.functions.columns import uniform_below
 from txfraud.operators import features, model, runs, sampling
 from txfraud.operators.evaluation import roc_auc
 from txfraud.operators.history import promotion_decisions
@@ -141,9 +142,9 @@ def train_simple(spark: SparkSession, root: str, store: str,
     test_auc = None if auc_row is None else auc_row.roc_auc
     path = f"{store}/models/{runs.new_run_id()}"
     result.model.write().overwrite().save(path)
+    in_test = uniform_below("split", "transaction_id", 0.2)
     counts = rows.agg(
-        F.count_if(sampling.uniform("split", "transaction_id") >= 0.2).alias("train_rows"),
-        F.count_if(sampling.uniform("split", "transaction_id") < 0.2).alias("test_rows"),
+        F.count_if(~in_test).alias("train_rows"), F.count_if(in_test).alias("test_rows")
     ).first()
     params = {"optimal_regParam": str(result.reg_param), "optimal_maxIter": str(result.max_iter)}
     metrics = [] if test_auc is None else [("test_roc_auc", 0, test_auc)]
