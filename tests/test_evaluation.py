@@ -94,3 +94,10 @@ def test_replicates_differ(spark, root):
     b = sp.bootstrap_samples(spark, root).toPandas()
     sets = [frozenset(b[b.replicate == r].transaction_id) for r in range(10)]
     assert len(set(sets)) == 10
+
+
+def test_combined_classes_keep_every_row(spark, root):
+    df = sp.strict(spark, root)
+    frauds, legit = df.filter("tx_fraud = 1"), df.filter("tx_fraud = 0")
+    both = sampling.combine_classes(frauds, legit, frauds.limit(3))
+    assert both.count() == frauds.count() + legit.count() + 3

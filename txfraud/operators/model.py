@@ -190,3 +190,10 @@ def tune(train: DataFrame, reg_params: list[float] = REG_PARAMS, max_iters: list
     reg, iters, _ = results[best]
     model = fraud_pipeline(reg, iters, numeric, categorical, label).fit(train)
     return TuningResult(model, reg, iters, results)
+
+
+def tuning_report(spark, result: TuningResult) -> DataFrame:
+    """One row per grid point with its validation AUC and the winner flagged."""
+    best = (result.reg_param, result.max_iter)
+    rows = [(float(r), int(m), auc, (r, m) == best) for r, m, auc in result.grid]
+    return spark.createDataFrame(rows, "reg_param double, max_iter int, validation_auc double, is_best boolean")

@@ -61,6 +61,14 @@ def stratified_split(df: DataFrame, label: str = "tx_fraud", test_size: float =
     )
 
 
+def combine_classes(*parts: DataFrame) -> DataFrame:
+    """UNION ALL of class subsets by column name; repeats are kept."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def downsample_majority(train: DataFrame, label: str = "tx_fraud", salt: str = "down",
                         key: str = "transaction_id") -> DataFrame:
     """Keep every fraud row and each legitimate row with probability F / L.

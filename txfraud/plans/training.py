@@ -96,9 +96,7 @@ def tune_fraud_model(spark: SparkSession, root: str, out: str | None = None) ->
     train, _ = _sides(spark, root)
     result = model.tune(train)
     result.model.write().overwrite().save(out or work_path(spark, "models", "tune_fraud_model", fresh=True))
-    best = (result.reg_param, result.max_iter)
-    rows = [(float(r), int(m), auc, (r, m) == best) for r, m, auc in result.grid]
-    return spark.createDataFrame(rows, "reg_param double, max_iter int, validation_auc double, is_best boolean")
+    return model.tuning_report(spark, result)
 
 
 def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
