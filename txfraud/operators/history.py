@@ -28,7 +28,9 @@ def metric_values(run_metrics: DataFrame, name: str = ROC_AUC) -> DataFrame:
     ``logged_at``, the larger value on equal times.
     """
     m = run_metrics.filter((F.col("name") == name) & ~F.isnan("value"))
-    return m.groupBy("run_id", "step").agg(
+    # Partitioned once by run: the per-step and the per-run aggregates that
+    # follow both reuse it (a run logs a bounded number of steps).
+    return m.repartition("run_id").groupBy("run_id", "step").agg(
         F.max(F.struct("logged_at", "value", "experiment")).alias("_v")
     ).select(F.col("_v.experiment").alias("experiment"), "run_id", "step", F.col("_v.value").alias("value"))
 

@@ -59,7 +59,14 @@ def counter_deltas(counters: DataFrame) -> DataFrame:
     length is bounded by the scrape interval over the covered time, not by
     the number of pods or containers.
     """
-    clean = counters.filter(~F.isnan("value")).groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
+    # One shuffle by series serves both the copy removal (grouped by series
+    # and time) and the ordered window (by series).
+    clean = (
+        counters.filter(~F.isnan("value"))
+        .repartition(*SERIES)
+        .groupBy(*SERIES, "ts")
+        .agg(F.max("value").alias("value"))
+    )
     prev = F.lag("value").over(Window.partitionBy(*SERIES).orderBy("ts"))
     return (
         clean.withColumn("_prev", prev)
