@@ -86,3 +86,14 @@ def test_delay_quantiles_within_rank_error(spark, root):
             lo = np.searchsorted(d, v, "left") + 1
             hi = np.searchsorted(d, v, "right")
             assert lo - 0.01 * n <= exact <= hi + 0.01 * n
+
+
+def test_read_raw_log_strips_outer_white_space(spark, scratch):
+    path = f"{scratch}/log.txt"
+    with open(path, "w", newline="") as fh:
+        # Made-up wire lines with surrounding tabs, spaces and carriage returns.
+        fh.write(" \t1,2025-06-01 00:00:00,5,0,1.00,0,0,0,0\r\n2,2025-06-01 00:00:01,5,0,2.00,1,0,,\t\n")
+    got = [r.value for r in lines.read_raw_log(spark, path).collect()]
+    assert got == ["1,2025-06-01 00:00:00,5,0,1.00,0,0,0,0", "2,2025-06-01 00:00:01,5,0,2.00,1,0,,"]
+    parsed = lines.parse_lines(lines.read_raw_log(spark, path).withColumn("line_id", F.monotonically_increasing_id()))
+    assert parsed.filter("malformed").count() == 0

@@ -51,7 +51,7 @@ def _runs_with_summary(runs: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def _best(df: DataFrame, key: list[str]) -> Column:
+def _best() -> Column:
     """Highest mean first, then earlier start, then smaller run id."""
     return F.min(
         F.struct(
@@ -75,7 +75,7 @@ def best_runs(runs: DataFrame, summary: DataFrame, promoted_only: bool = True) -
     cand = _runs_with_summary(runs, summary)
     if promoted_only:
         cand = cand.filter(F.col("promoted") == F.lit(True))
-    return cand.groupBy("experiment").agg(_best(cand, ["experiment"]).alias("_b")).select(
+    return cand.groupBy("experiment").agg(_best().alias("_b")).select(
         "experiment",
         F.col("_b.run_id").alias("run_id"),
         F.col("_b.roc_auc_mean").alias("roc_auc_mean"),
@@ -117,7 +117,7 @@ def promotion_decisions(runs: DataFrame, run_metrics: DataFrame, alpha: float =
     earlier = s.join(latest, "experiment").filter(
         (F.struct("started_at", "run_id") < F.col("_c")) & (F.col("promoted") == F.lit(True))
     )
-    champ = earlier.groupBy("experiment").agg(_best(earlier, ["experiment"]).alias("_b")).select(
+    champ = earlier.groupBy("experiment").agg(_best().alias("_b")).select(
         "experiment",
         F.col("_b.run_id").alias("champion_run_id"),
         F.col("_b.roc_auc_mean").alias("champ_mean"),
