@@ -99,3 +99,13 @@ def test_replay_small_history(spark):
     assert got["a"].decision == "promote" and got["a"].champion_run_id is None
     assert got["b"].decision == "promote" and got["b"].champion_run_id == "a"
     assert got["c"].decision == "keep" and got["c"].champion_run_id == "b"
+
+
+def test_two_group_ttest(spark):
+    rows = [("x", "A", v) for v in A] + [("x", "B", v) for v in B] + [("x", "B", float("nan"))]
+    rows += [("y", "A", 0.7), ("y", "A", 0.7), ("y", "B", 0.71), ("y", "B", 0.71)]
+    df = spark.createDataFrame(rows, "k string, g string, v double")
+    got = {r.k: r for r in history.ttest(df, "g", "v", "A", "B", by=["k"]).collect()}
+    assert got["x"].t == pytest.approx(-2.449490, abs=1e-6) and got["x"].df == 18
+    assert got["x"].p_value == pytest.approx(0.024770, abs=2e-6)
+    assert got["y"].t is None and got["y"].p_value is None

@@ -218,3 +218,38 @@ def experiment_leaderboard(runs: DataFrame, run_metrics: DataFrame, k: int = 5)
         F.when(params.isNotNull(), F.try_element_at(params, F.lit("optimal_maxIter"))).alias("max_iter"),
         "promoted",
     )
+
+
+def ttest(df: DataFrame, group: str, value: str, first, second, by: list[str] | None = None) -> DataFrame:
+    """Pooled two-sided Student t-test of ``value`` between two groups.
+
+    Moments per (``by``, group) come from one partial aggregate; the two
+    groups are pivoted side by side and ``t``, ``df`` and ``p_value`` are
+    column expressions.  ``t`` and ``p_value`` are null when the pooled
+    variance is 0 or a group has fewer than two values.
+    """
+    by = list(by or [])
+    v = F.col(value)
+    moments = (
+        df.filter(v.isNotNull() & ~F.isnan(v))
+        .groupBy(*by)
+        .pivot(group, [first, second])
+        .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var"))
+    )
+    renamed = moments.select(
+        *by,
+        *[
+            F.col(f"{g}_{m}").alias(f"{side}_{m}")
+            for g, side in ((first, "a"), (second, "b"))
+            for m in ("n", "mean", "var")
+        ],
+    )
+    t, dof, p = t_test_columns("a", "b")
+    return renamed.select(
+        *by,
+        F.col("a_mean").alias("mean_first"),
+        F.col("b_mean").alias("mean_second"),
+        t.alias("t"),
+        dof.alias("df"),
+        p.alias("p_value"),
+    )
