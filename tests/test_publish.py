@@ -38,3 +38,31 @@ def test_query_returns_one_line_per_row(spark, small_root, scratch):
     out = publish_transaction_lines(spark, small_root, target=f"{scratch}/p")
     assert out.count() == transactions(spark, small_root).count()
     assert spark.read.text(f"{scratch}/p/lines").count() == out.count()
+
+
+def test_round_trip_of_edge_rows(spark):
+    from datetime import datetime
+
+    from txfraud.schema import TRANSACTION_SCHEMA
+
+    t = datetime(2025, 3, 1, 23, 59, 59)
+    rows = [
+        (1, t, -2147483648, 0, float("nan"), 2147483647, -2147483648, 0, 0),
+        (2, t, 2147483647, 9223372036854775807, -0.0, -1, 0, 1, 3),
+        (3, None, None, None, None, None, None, None, None),
+        (-9223372036854775808, t, 5, -7, 1.4e-45, 0, 0, None, 1),
+        (4, t, 5, 7, 3.4028234663852886e38, 86399, 0, 1, None),
+        (5, datetime(2025, 5, 31, 0, 0, 0), -5, 7, 123456.789, 86400, 1, 0, 0),
+    ]
+    src = spark.createDataFrame(rows, TRANSACTION_SCHEMA)
+    back = parse_lines(to_wire_lines(src), allow_nan=True)
+    assert back.filter(F.col("malformed")).count() == 0
+    got = sorted(back.select(*TRANSACTION_COLUMNS).collect(), key=lambda r: r.transaction_id)
+    want = sorted(src.collect(), key=lambda r: r.transaction_id)
+    for g, w in zip(got, want):
+        for c in TRANSACTION_COLUMNS:
+            a, b = g[c], w[c]
+            if isinstance(b, float) and b != b:
+                assert a != a
+            else:
+                assert a == b, (c, a, b)
