@@ -96,3 +96,12 @@ def test_repair_edge_cases(spark):
 def test_unknown_profile_is_rejected(spark):
     with pytest.raises(ValueError):
         cleaning.clean_transactions(_rows(spark, []), "other")
+
+
+def test_existing_target_is_kept_unless_replacing_is_asked(spark, small_root, scratch):
+    out = f"{scratch}/strict"
+    first = jobs.clean_batch_strict(spark, small_root, out=out).count()
+    with pytest.raises(Exception):
+        jobs.clean_batch_strict(spark, small_root, out=out)
+    again = jobs.clean_batch_strict(spark, small_root, out=out, mode="overwrite").count()
+    assert again == first

@@ -137,10 +137,11 @@ FROM l GROUP BY ROLLUP (terminal_id)
 """
 
 
-def terminal_fraud_rates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def terminal_fraud_rates(spark: SparkSession, root: str, out: str | None = None,
+                         mode: str = "errorifexists") -> DataFrame:
     """Per-terminal fraud rates and the global fallback, written as a lookup table."""
     out = out or work_path(spark, "terminal_fraud_rates", fresh=True)
-    features.terminal_fraud_rates(repaired(spark, root)).write.mode("overwrite").parquet(out)
+    features.terminal_fraud_rates(repaired(spark, root)).write.mode(mode).parquet(out)
     return spark.read.parquet(out)
 
 

@@ -104,25 +104,31 @@ def strict(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_transactions(transactions(spark, root), "strict")
 
 
-def clean_batch_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def clean_batch_repair(spark: SparkSession, root: str, out: str | None = None,
+                       mode: str = "errorifexists") -> DataFrame:
     """Repair-clean the history and write it as a Parquet table.
 
     One shuffle (the per-id aggregate); fill and drop run before it, the
-    id and day repairs after it, all in the same stages.
+    id and day repairs after it, all in the same stages.  Without ``out`` a
+    fresh folder under ``spark.checkpoint.dir`` is used; ``mode`` is the save
+    mode for a given ``out``.
     """
     out = out or work_path(spark, "clean_batch_repair", fresh=True)
-    repaired(spark, root).write.mode("overwrite").parquet(out)
+    repaired(spark, root).write.mode(mode).parquet(out)
     return spark.read.parquet(out)
 
 
-def clean_batch_strict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def clean_batch_strict(spark: SparkSession, root: str, out: str | None = None,
+                       mode: str = "errorifexists") -> DataFrame:
     """Strict-clean the history and write it partitioned by ``tx_date``.
 
-    The target is overwritten, so rerunning never appends the same rows
-    twice.  Running the job on its own output returns the same rows.
+    The table is written whole, never appended, so rerunning cannot add the
+    same rows twice: without ``out`` each run gets a fresh folder, and a
+    caller that owns ``out`` passes ``mode="overwrite"`` to replace it.
+    Running the job on its own output returns the same rows.
     """
     out = out or work_path(spark, "clean_batch_strict", fresh=True)
-    write_transactions(with_tx_date(strict(spark, root)), out, mode="overwrite")
+    write_transactions(with_tx_date(strict(spark, root)), out, mode=mode)
     return read_partitioned_transactions(spark, out)
 
 

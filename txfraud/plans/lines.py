@@ -81,10 +81,11 @@ SELECT line_id, file_name, value, arrived_at FROM ({PARSED_LINES_SQL}) WHERE mal
 """
 
 
-def quarantine_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def quarantine_lines(spark: SparkSession, root: str, out: str | None = None,
+                     mode: str = "errorifexists") -> DataFrame:
     """Write every malformed line, untouched, to its own table."""
     out = out or work_path(spark, "quarantine_lines", fresh=True)
-    lines.quarantine(parsed_lines(spark, root)).write.mode("overwrite").parquet(out)
+    lines.quarantine(parsed_lines(spark, root)).write.mode(mode).parquet(out)
     return spark.read.parquet(out)
 
 

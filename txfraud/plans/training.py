@@ -58,9 +58,9 @@ def training_rows(spark: SparkSession, root: str, store: str | None = None) -> D
     The rows are written once (unpartitioned; training scans all of them)
     and read back, which cuts the lineage before the iterative fits.
     """
-    path = f"{store}/training_rows" if store else work_path(spark, "training_rows", fresh=True)
+    path = f"{store}/training_rows/{runs.new_run_id()}" if store else work_path(spark, "training_rows", fresh=True)
     rows = features.add_features(strict(spark, root)).filter(F.col("tx_fraud").isin(0, 1))
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -80,7 +80,7 @@ def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 def _fit_saved(spark: SparkSession, train: DataFrame, out: str | None, name: str) -> tuple[PipelineModel, str]:
     fitted = model.fit(train, reg_param=0.1, max_iter=100)
     path = out or work_path(spark, "models", name, fresh=True)
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     return fitted, path
 
 
@@ -95,7 +95,7 @@ def tune_fraud_model(spark: SparkSession, root: str, out: str | None = None) ->
     """Every grid point's validation ROC AUC and the winner; the refit winner is saved."""
     train, _ = _sides(spark, root)
     result = model.tune(train)
-    result.model.write().overwrite().save(out or work_path(spark, "models", "tune_fraud_model", fresh=True))
+    result.model.write().save(out or work_path(spark, "models", "tune_fraud_model", fresh=True))
     return model.tuning_report(spark, result)
 
 
@@ -139,7 +139,7 @@ def train_simple(spark: SparkSession, root: str, store: str,
     auc_row = roc_auc(scored, "probability").first()
     test_auc = None if auc_row is None else auc_row.roc_auc
     path = f"{store}/models/{runs.new_run_id()}"
-    result.model.write().overwrite().save(path)
+    result.model.write().save(path)
     in_test = uniform_below("split", "transaction_id", 0.2)
     counts = rows.agg(
         F.count_if(~in_test).alias("train_rows"), F.count_if(in_test).alias("test_rows")
@@ -169,10 +169,10 @@ def score_with_model(spark: SparkSession, rows: DataFrame, model_path: str, out:
     loaded = PipelineModel.load(model_path)
     rows = features.add_features(rows)
     ok = model.scorable(rows, loaded)
-    model.score(loaded, rows.filter(ok)).select("transaction_id", "probability", "prediction").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/predictions")
-    rows.filter(~ok).select("transaction_id").write.mode("overwrite").parquet(f"{out}/unscorable")
+    model.score(loaded, rows.filter(ok)).select("transaction_id", "probability", "prediction").write.parquet(
+        f"{out}/predictions"
+    )
+    rows.filter(~ok).select("transaction_id").write.parquet(f"{out}/unscorable")
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -221,7 +221,7 @@ def train_validate(spark: SparkSession, root: str, store: str, experiment: str =
     model_path = None
     if promoted:
         model_path = f"{store}/models/{run_id}"
-        result.model.write().overwrite().save(model_path)
+        result.model.write().save(model_path)
     runs.record_run(spark, store, experiment, params, [(ROC_AUC, s, v) for s, v in values], promoted, model_path,
                     run_id)
     mean = sum(v for _, v in values) / len(values) if values else None
@@ -269,7 +269,7 @@ def train_request_model(spark: SparkSession, root: str, path: str) -> PipelineMo
     fitted = model.fraud_pipeline(0.0, 100, numeric=REQUEST_NUMERIC, categorical=None).fit(
         request_model_rows(spark, root)
     )
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     return fitted
 
 

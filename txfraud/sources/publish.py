@@ -40,7 +40,7 @@ def to_wire_lines(df: DataFrame) -> DataFrame:
 
 def publish_lines(spark: SparkSession, lines: DataFrame, target: str | None = None, fmt: str = "text",
                   options: dict[str, str] | None = None, chunk_rows: int = CHUNK_ROWS,
-                  batch_log: str | None = None) -> dict:
+                  batch_log: str | None = None, mode: str = "errorifexists") -> dict:
     """Write one unkeyed record per line and log rows and seconds.
 
     ``fmt="text"`` writes files of at most ``chunk_rows`` lines each (the
@@ -48,11 +48,13 @@ def publish_lines(spark: SparkSession, lines: DataFrame, target: str | None = No
     ``fmt="kafka"`` sends each line as a message ``value`` with the given
     producer ``options`` (``kafka.bootstrap.servers``, ``topic``, security
     settings).  The write finishes, flushing every chunk, before it returns.
+    ``mode`` is the save mode of the text folder; the default never replaces
+    existing files.
     """
     started, started_at = time.time(), datetime.now(timezone.utc)
     values = lines.select("value")
     if fmt == "text":
-        values.write.mode("overwrite").option("maxRecordsPerFile", chunk_rows).text(target)
+        values.write.mode(mode).option("maxRecordsPerFile", chunk_rows).text(target)
         rows = spark.read.text(target).count()
     elif fmt == "kafka":
         values.write.format("kafka").options(**(options or {})).save()

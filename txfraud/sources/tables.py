@@ -33,7 +33,7 @@ def with_tx_date(df: DataFrame) -> DataFrame:
     return df.withColumn("tx_date", utc_date("tx_datetime"))
 
 
-def write_transactions(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_transactions(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write cleaned rows as Parquet partitioned by ``tx_date``.
 
     Date partitions let later jobs prune whole days.  Rows arrive here
@@ -41,7 +41,8 @@ def write_transactions(df: DataFrame, path: str, mode: str = "overwrite") -> Non
     one small file per day; a ``rebalance`` on ``tx_date`` first gathers each
     day into partitions of AQE's advisory size (splitting a day that is
     larger), so files per day follow the day's size instead of the task
-    count.
+    count.  ``mode`` is the Spark save mode; the default never replaces an
+    existing table, and a caller that owns ``path`` may pass "overwrite".
     """
     out = df if "tx_date" in df.columns else with_tx_date(df)
     out.hint("rebalance", "tx_date").write.mode(mode).partitionBy("tx_date").parquet(path)
