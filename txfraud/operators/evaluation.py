@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfraud.functions.columns import utc_date
-from txfraud.operators.ranking import sum_before
+from txfraud.operators.ranking import bucketize, sum_before
 
 
 def default_buckets(df: DataFrame, grouped: bool) -> int:
@@ -50,22 +50,6 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
     return bucketize(per_score, key, edges, "_bucket")
 
 
-def bucketize(df: DataFrame, value: Column, edges: list[float], out: str) -> DataFrame:
-    """Add ``out``: the range of ``value`` between sorted ``edges`` (binary search).
-
-    Uses Spark ML's ``Bucketizer``; equal values share a bucket and bucket
-    numbers grow with the value.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    if not edges:
-        return df.withColumn(out, F.lit(0))
-    splits = [float("-inf"), *edges, float("inf")]
-    tmp = f"{out}_value"
-    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
-    return b.transform(df.withColumn(tmp, value)).drop(tmp).withColumn(out, F.col(out).cast("int"))
-
-
 def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: list[str] | None = None,
             weight: str | None = None, buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC per ``by`` group: columns ``by..., positives, negatives, roc_auc``.
