@@ -109,3 +109,7 @@ def test_two_group_ttest(spark):
     assert got["x"].t == pytest.approx(-2.449490, abs=1e-6) and got["x"].df == 18
     assert got["x"].p_value == pytest.approx(0.024770, abs=2e-6)
     assert got["y"].t is None and got["y"].p_value is None
+
+
+def test_replay_matches_sql(spark, root):
+    assert_matches_sql(jobs.replay_promotions(spark, root), jobs.REPLAY_PROMOTIONS_SQL, root, ["run_id"], tol=1e-9)

@@ -123,6 +123,42 @@ def promotion_decisions(spark: SparkSession, root: str) -> DataFrame:
     return history.promotion_decisions(runs, metrics)
 
 
+_REPLAY_T = (
+    "CASE WHEN q.roc_auc_mean > q.c_mean AND q.n >= 2 AND q.c_n >= 2 "
+    "AND ((q.c_n - 1) * q.c_var + (q.n - 1) * q.roc_auc_var) / (q.c_n + q.n - 2) > 0 "
+    "THEN (q.c_mean - q.roc_auc_mean) / sqrt(((q.c_n - 1) * q.c_var + (q.n - 1) * q.roc_auc_var) "
+    "/ (q.c_n + q.n - 2) * (1.0 / q.c_n + 1.0 / q.n)) END"
+)
+
+# Promotion gate replayed run by run per experiment, carrying the champion.
+REPLAY_PROMOTIONS_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY started_at, run_id) AS rn
+  FROM ({_SUMMARISED_RUNS})),
+r AS (
+  SELECT experiment, rn, run_id, CAST(NULL AS VARCHAR) AS champion_run_id, CAST(NULL AS DOUBLE) AS p_value,
+         'promote' AS decision, run_id AS c_id, roc_auc_mean AS c_mean, roc_auc_var AS c_var, n AS c_n
+  FROM s WHERE rn = 1
+  UNION ALL
+  SELECT experiment, rn, run_id, c_id AS champion_run_id, p AS p_value,
+         CASE WHEN p < 0.05 THEN 'promote' ELSE 'keep' END AS decision,
+         CASE WHEN p < 0.05 THEN run_id ELSE c_id END AS c_id,
+         CASE WHEN p < 0.05 THEN roc_auc_mean ELSE c_mean END AS c_mean,
+         CASE WHEN p < 0.05 THEN roc_auc_var ELSE c_var END AS c_var,
+         CASE WHEN p < 0.05 THEN n ELSE c_n END AS c_n
+  FROM (
+    SELECT *, CASE WHEN t IS NOT NULL THEN {_p_value_sql("t", "(c_n + n - 2)")} END AS p
+    FROM (
+      SELECT q.experiment, q.rn, q.run_id, q.roc_auc_mean, q.roc_auc_var, q.n,
+             q.c_id, q.c_mean, q.c_var, q.c_n, {_REPLAY_T} AS t
+      FROM (SELECT s.experiment, s.rn, s.run_id, s.roc_auc_mean, s.roc_auc_var, s.n,
+                   r.c_id, r.c_mean, r.c_var, r.c_n
+            FROM r JOIN s ON s.experiment = r.experiment AND s.rn = r.rn + 1) q))
+)
+SELECT experiment, run_id, champion_run_id, p_value, decision FROM r
+"""
+
+
 def replay_promotions(spark: SparkSession, root: str) -> DataFrame:
     """The promotion decision of every run, replayed in time order."""
     runs, metrics = _tables(spark, root)
