@@ -97,3 +97,10 @@ def test_read_raw_log_strips_outer_white_space(spark, scratch):
     assert got == ["1,2025-06-01 00:00:00,5,0,1.00,0,0,0,0", "2,2025-06-01 00:00:01,5,0,2.00,1,0,,"]
     parsed = lines.parse_lines(lines.read_raw_log(spark, path).withColumn("line_id", F.monotonically_increasing_id()))
     assert parsed.filter("malformed").count() == 0
+
+
+@pytest.mark.parametrize("amount,ok", [("10.50", True), ("-3", True), ("1e3", True), ("2.5E-2", True),
+                                       (".5", False), ("5.", False), ("1e", False), ("0x10", False)])
+def test_amount_forms(spark, amount, ok):
+    got = lines.parse_lines(_lines(spark, [f"1,2019-08-22 06:00:00,5,0,{amount},21600,0,0,0"])).first()
+    assert got.malformed == (not ok)

@@ -31,7 +31,7 @@ def _duck_field(i: int, name: str) -> str:
         )
     if name == "tx_amount":
         return (
-            f"CASE WHEN regexp_full_match({f}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') "
             f"AND abs(TRY_CAST({f} AS FLOAT)) <= 3.4028234663852886e38 THEN TRY_CAST({f} AS FLOAT) END"
         )
     return f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS {_DUCK_TYPES[name]}) END"
