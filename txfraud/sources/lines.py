@@ -87,12 +87,12 @@ def parse_lines(lines: DataFrame, value: str = "value", allow_nan: bool = False)
     good = F.col("_nine") & F.col("_t0").isNotNull()
     for i in range(9):
         good = good & (F.col(f"_t{i}").isNull() | F.col(f"_v{i}").isNotNull())
-    judged = typed.select(*keep, *[f"_v{i}" for i in range(9)], F.coalesce(good, F.lit(False)).alias("_good"))
+    checked = typed.select(*keep, *[f"_v{i}" for i in range(9)], F.coalesce(good, F.lit(False)).alias("_good"))
     verdict = F.struct(
         (~F.col("_good")).alias("malformed"),
         *[F.when(F.col("_good"), F.col(f"_v{i}")).alias(n) for i, n in enumerate(names)],
     )
-    return judged.select(*keep, F.inline(F.array(verdict)))
+    return checked.select(*keep, F.inline(F.array(verdict)))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
