@@ -27,17 +27,22 @@ def test_chunks_and_log(spark, small_root, scratch):
     lines = to_wire_lines(transactions(spark, small_root))
     n = lines.count()
     out = publish_lines(spark, lines.coalesce(1), f"{scratch}/t", chunk_rows=1000, batch_log=f"{scratch}/log")
-    assert out["rows"] == n
-    files = [f for f in glob.glob(f"{scratch}/t/part-*") if not f.endswith(".crc")]
-    assert len(files) == -(-n // 1000)
-    log = spark.read.parquet(f"{scratch}/log").first()
-    assert log.stage == "publish" and log.rows == n and log.seconds >= 0
+    assert out["rows"] == n and out["chunks"] == -(-n // 1000)
+    chunks = [d for d in glob.glob(f"{scratch}/t/chunk=*")]
+    assert len(chunks) == out["chunks"]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/t/chunk=*").collect()) == sorted(
+        r.value for r in lines.collect()
+    )
+    log = spark.read.parquet(f"{scratch}/log")
+    assert log.count() == out["chunks"] and log.agg({"rows": "sum"}).first()[0] == n
+    assert log.agg({"rows": "max"}).first()[0] == 1000
+    assert {r.stage for r in log.collect()} == {"publish"}
 
 
 def test_query_returns_one_line_per_row(spark, small_root, scratch):
     out = publish_transaction_lines(spark, small_root, target=f"{scratch}/p")
     assert out.count() == transactions(spark, small_root).count()
-    assert spark.read.text(f"{scratch}/p/lines").count() == out.count()
+    assert spark.read.text(f"{scratch}/p/lines/chunk=*").count() == out.count()
 
 
 def test_round_trip_of_edge_rows(spark):

@@ -1,4 +1,4 @@
-"""Publishing transactions as wire records to a topic or text folder.
+"""Publishing transactions as wire records to a topic or text folder, in chunks.
 
 Each row becomes one unquoted comma-separated line with the nine fields in
 schema order: a null is an empty field, the time is ``yyyy-MM-dd HH:mm:ss``
@@ -38,33 +38,62 @@ def to_wire_lines(df: DataFrame) -> DataFrame:
     return df.select("transaction_id", wire_value().alias("value"))
 
 
-def publish_lines(spark: SparkSession, lines: DataFrame, target: str | None = None, fmt: str = "text",
-                  options: dict[str, str] | None = None, chunk_rows: int = CHUNK_ROWS,
-                  batch_log: str | None = None, mode: str = "errorifexists") -> dict:
-    """Write one unkeyed record per line and log rows and seconds.
-
-    ``fmt="text"`` writes files of at most ``chunk_rows`` lines each (the
-    last chunk partial) under ``target`` without any shuffle;
-    ``fmt="kafka"`` sends each line as a message ``value`` with the given
-    producer ``options`` (``kafka.bootstrap.servers``, ``topic``, security
-    settings).  The write finishes, flushing every chunk, before it returns.
-    ``mode`` is the save mode of the text folder; the default never replaces
-    existing files.
-    """
-    started, started_at = time.time(), datetime.now(timezone.utc)
-    values = lines.select("value")
+def _send(chunk: DataFrame, target: str | None, fmt: str, options: dict[str, str] | None, chunk_id: int) -> None:
     if fmt == "text":
-        values.write.mode(mode).option("maxRecordsPerFile", chunk_rows).text(target)
-        rows = spark.read.text(target).count()
+        from txfraud.streaming.ingest import write_batch
+
+        write_batch(chunk.select("value"), target, chunk_id, key="chunk", fmt="text")
     elif fmt == "kafka":
-        values.write.format("kafka").options(**(options or {})).save()
-        rows = lines.count()
+        chunk.select("value").write.format("kafka").options(**(options or {})).save()
     else:
         raise ValueError(f"unknown publish format {fmt!r}; use 'text' or 'kafka'")
-    seconds = time.time() - started
-    if batch_log:
-        batch_id = int(started * 1_000_000)
-        spark.createDataFrame([(batch_id, "publish", started_at, rows, seconds)], BATCH_LOG_SCHEMA).coalesce(
-            1
-        ).write.mode("append").parquet(batch_log)
-    return {"rows": rows, "seconds": seconds}
+
+
+def publish_lines(spark: SparkSession, lines: DataFrame, target: str | None = None, fmt: str = "text",
+                  options: dict[str, str] | None = None, chunk_rows: int = CHUNK_ROWS,
+                  batch_log: str | None = None, staging: str | None = None) -> dict:
+    """Publish one unkeyed record per line, chunk by chunk, logging each chunk.
+
+    The lines are first written as staging files of at most ``chunk_rows``
+    lines each (``maxRecordsPerFile``, no shuffle; the last chunk partial).
+    A file stream then takes one staging file per micro-batch and sends it:
+    ``fmt="text"`` writes it to ``<target>/chunk=<n>``, ``fmt="kafka"`` sends
+    each line as a message ``value`` with the producer ``options``
+    (``kafka.bootstrap.servers``, ``topic``, security settings).  Rows and
+    seconds of every chunk go to ``batch_log``.  Every chunk is flushed
+    before the call returns; a replayed text chunk finds its folder
+    committed and is not written twice.
+    """
+    from txfraud.streaming.ingest import run_available
+
+    if fmt not in ("text", "kafka"):
+        raise ValueError(f"unknown publish format {fmt!r}; use 'text' or 'kafka'")
+    if staging is None:
+        if target is None:
+            raise ValueError("give a staging folder when publishing to Kafka without a text target")
+        staging = f"{target}/_staging"
+    started = time.time()
+    lines.select("value").write.mode("errorifexists").option("maxRecordsPerFile", chunk_rows).parquet(
+        f"{staging}/lines"
+    )
+    log: list[tuple] = []
+
+    def send(chunk: DataFrame, chunk_id: int) -> None:
+        t0, at = time.time(), datetime.now(timezone.utc)
+        chunk = chunk.persist()
+        try:
+            rows = chunk.count()
+            _send(chunk, target, fmt, options, chunk_id)
+        finally:
+            chunk.unpersist()
+        log.append((chunk_id, "publish", at, rows, time.time() - t0))
+
+    stream = (
+        spark.readStream.schema("value string")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{staging}/lines")
+    )
+    run_available(stream, send, f"{staging}/checkpoint")
+    if batch_log and log:
+        spark.createDataFrame(log, BATCH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(batch_log)
+    return {"rows": sum(r[3] for r in log), "seconds": time.time() - started, "chunks": len(log)}
