@@ -105,3 +105,60 @@ def test_existing_target_is_kept_unless_replacing_is_asked(spark, small_root, sc
         jobs.clean_batch_strict(spark, small_root, out=out)
     again = jobs.clean_batch_strict(spark, small_root, out=out, mode="overwrite").count()
     assert again == first
+
+
+def _brute_dedup(rows):
+    """Earliest row per id by the dedup rule, in plain Python."""
+    import math
+
+    def key(r):
+        out = [(r[1] is None, r[1] or datetime.min)]
+        for v in r[2:]:
+            if v is None:
+                out.append((0, 0.0))
+            elif isinstance(v, float) and math.isnan(v):
+                out.append((2, 0.0))
+            else:
+                out.append((1, v))
+        return out
+
+    best = {}
+    for r in rows:
+        if r[0] not in best or key(r) < key(best[r[0]]):
+            best[r[0]] = r
+    return best
+
+
+def test_dedup_against_brute_force(spark):
+    import random
+    from datetime import timedelta
+
+    rnd = random.Random(11)
+    base = datetime(2025, 3, 1)
+
+    def pick(values):
+        return rnd.choice(values)
+
+    rows = []
+    for _ in range(400):
+        rows.append((
+            rnd.randint(1, 60),
+            pick([None, base, base + timedelta(seconds=60), base + timedelta(days=1)]),
+            pick([None, -3, 3, 7]),
+            pick([None, 0, 5]),
+            pick([None, float("nan"), 1.5, 2.5]),
+            pick([None, 0, 60]),
+            pick([None, 0, 1]),
+            pick([None, 0, 1]),
+            pick([None, 0, 2]),
+        ))
+    got = {r.transaction_id: tuple(r) for r in cleaning.dedup_transactions(_rows(spark, rows)).collect()}
+    want = _brute_dedup(rows)
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        for a, b in zip(g, w):
+            if isinstance(b, float) and b != b:
+                assert a != a
+            else:
+                assert a == (float(b) if isinstance(b, float) else b)

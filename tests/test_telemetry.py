@@ -54,3 +54,8 @@ def test_rate_example(spark):
     )
     got = {r.batch_id: r.rows_per_second for r in telemetry.throughput_by_batch(log).collect()}
     assert got == {1: 4000.0, 2: None}
+
+
+def test_window_must_be_whole_slides(spark):
+    with pytest.raises(ValueError):
+        telemetry.cpu_usage(_counters(spark), ["pod"], 60, 45)

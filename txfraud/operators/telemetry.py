@@ -92,8 +92,10 @@ def cpu_usage(counters: DataFrame, by: list[str], window_seconds: int = 60, slid
     the sum of the group's deltas over the window length times ``scale``.
     With ``slide_seconds`` the windows overlap, starting every slide.
     """
-    d = counter_deltas(counters)
     slide = slide_seconds or window_seconds
+    if window_seconds % slide:
+        raise ValueError(f"window of {window_seconds} s must be a whole number of {slide} s slides")
+    d = counter_deltas(counters)
     last = _floor_ts(F.col("ts"), slide)
     copies = window_seconds // slide
     starts = F.transform(
