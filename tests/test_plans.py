@@ -36,3 +36,20 @@ def test_feature_projection_stays_in_codegen(spark, root):
 def test_label_filter_reaches_scan(spark, root):
     plan = _plan(history.run_metric_summary(spark, root))
     assert "PushedFilters: [IsNotNull(name), EqualTo(name,roc_auc)]" in plan
+
+
+def test_grouped_auc_scans_its_input_once(spark, root):
+    from txfraud.plans import evaluation
+
+    df = evaluation.bootstrap_auc(spark, root)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert final.count("Scan parquet") == 1
+
+
+def test_counter_deltas_shuffle_once_before_the_window(spark, root):
+    from txfraud.plans import telemetry
+
+    plan = _plan(telemetry.cpu_usage_by_pod(spark, root))
+    window_part = plan.split("Window")[1]
+    assert window_part.count("Exchange") == 1
