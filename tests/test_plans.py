@@ -53,3 +53,12 @@ def test_counter_deltas_shuffle_once_before_the_window(spark, root):
     plan = _plan(telemetry.cpu_usage_by_pod(spark, root))
     window_part = plan.split("Window")[1]
     assert window_part.count("Exchange") == 1
+
+
+def test_rate_lookup_uses_equi_joins_only(spark, root):
+    from txfraud.plans import sampling
+
+    df = sampling.terminal_rate_feature_join(spark, root)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert "NestedLoop" not in final and "Cartesian" not in final
