@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txfraud.llm import bpe, quality_rules, token_counts
+from txfraud.llm import bpe, decontamination, language, quality_model, quality_rules, token_counts, toxicity, warc
 from txfraud.llm.scratch import written
 from txfraud.session import work_path
 from txfraud.sources.tables import read_table
@@ -51,3 +51,58 @@ def document_encodings(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", word_tokenizer()), 256).alias("decoded_sha256"),
     )
+
+
+def held_out(modulus: int, remainder: int) -> Column:
+    """Rows kept from learning: those whose CRC-32 of the id, as text, leaves ``remainder``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % modulus == remainder, F.lit(False))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, from a model fitted on two thirds of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out(3, 1))
+    model = language.fit(docs.where(~F.col("held_out")))
+    found = docs.select("doc_id", "held_out", language.predict("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, from a classifier fitted on four fifths of them."""
+    docs = read_table(spark, root, "documents")
+    measured = written(
+        docs.select("doc_id", held_out(5, 0).alias("held_out"), quality_model.figures("text").alias("figures")),
+        "quality_figures",
+    )
+    labels = read_table(spark, root, "labels").select("doc_id", "quality").where(~held_out(5, 0))
+    model = quality_model.fit(measured.where(~F.col("held_out")), labels)
+    scored = measured.select("doc_id", "held_out", quality_model.score("figures", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, equal payloads once, and list the records as read back."""
+    pages = warc.with_revisits(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    archives = warc.write_archives(pages, work_path(spark, "llm", "warc", fresh=True))
+    records = warc.read_archives(archives, with_data=False).where("last")
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.col("n_bytes").alias("payload_bytes"),
+        F.col("sha1").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, with word weights learnt from four fifths of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where(~held_out(5, 0) & F.col("toxic").isNotNull())
+    scored = docs.select(
+        "doc_id", held_out(5, 0).alias("held_out"), toxicity.score("text", toxicity.fit(docs, labels)).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or edited, with the item and the alignment score."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -23,6 +23,7 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _STEP = np.uint64(0xD1342543DE82EF95)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -60,9 +61,10 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def _hash_words(data: np.ndarray, cuts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(data: np.ndarray, cuts: np.ndarray, codes: np.ndarray,
+                between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start offsets and hashes of the words in ``data``; ``cuts`` are offsets where a text begins."""
-    inside = ~_IS_SPACE[data]
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = cuts[cuts < len(data)]
@@ -97,15 +99,16 @@ def grouped(texts: pa.Array, size: int) -> Iterator[list[bytes]]:
         yield group
 
 
-def hashed_words(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
+def hashed_words(texts: pa.Array, fold_case: bool = False, bare: bool = False) -> Iterator[Words]:
     """Word hashes of a text column in blocks of whole rows.
 
     A block holds about 256 kB of text, or one longer row, which is hashed
     in pieces cut at white space so that temporary arrays stay small.  Null is
-    the empty text.  ``fold_case`` reads A-Z as a-z.
+    the empty text.  ``fold_case`` reads A-Z as a-z; ``bare`` reads all ASCII
+    signs but letters and digits as white space.
     """
     raw = utf8(texts)
-    codes = _FOLDED if fold_case else _CODES
+    codes, between = _FOLDED if fold_case else _CODES, _IS_MARK if bare else _IS_SPACE
     width = np.int64 if pa.types.is_large_binary(raw.type) else np.int32
     offsets = np.frombuffer(raw.buffers()[1], width)[raw.offset : raw.offset + len(raw) + 1].astype(np.int64)
     values = raw.buffers()[2]
@@ -115,10 +118,10 @@ def hashed_words(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
         lo, hi = int(offsets[first]), int(offsets[last])
         if hi - lo <= BLOCK_BYTES:
-            start, hashes = _hash_words(data[lo:hi], offsets[first:last] - lo, codes)
+            start, hashes = _hash_words(data[lo:hi], offsets[first:last] - lo, codes, between)
             row = np.searchsorted(offsets[first + 1 : last + 1] - lo, start, "right").astype(np.int32)
         else:
-            parts = [_hash_words(piece, np.zeros(1, np.int64), codes)[1] for piece in _pieces(data[lo:hi])]
+            parts = [_hash_words(piece, np.zeros(1, np.int64), codes, between)[1] for piece in _pieces(data[lo:hi])]
             hashes = np.concatenate(parts)
             row = np.zeros(len(hashes), np.int32)
         yield Words(first, last, row, hashes)
