@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txfraud.llm import bpe, decontamination, language, quality_model, quality_rules, token_counts, toxicity, warc
+from txfraud.llm import bpe, decontamination, language, quality_model, quality_rules, substrings, token_counts, toxicity, warc
 from txfraud.llm.scratch import written
 from txfraud.session import work_path
 from txfraud.sources.tables import read_table
@@ -106,3 +106,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, copied or edited, with the item and the alignment score."""
     return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that an earlier document has are removed."""
+    docs = substrings.cut_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))

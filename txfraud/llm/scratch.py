@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from txfraud.session import work_path
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder and read again.
 
     Later steps read the files instead of repeating the work, also when an
-    executor is lost.  The folder lies under ``spark.checkpoint.dir``.
+    executor is lost.  The folder lies under ``spark.checkpoint.dir``.  Spark
+    drops the shuffle files of the write as soon as it has ended, so a job of
+    several such steps needs disk for the largest of them only.
     """
-    path = work_path(df.sparkSession, "llm", name, fresh=True)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, "llm", name, fresh=True)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
