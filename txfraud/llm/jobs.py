@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txfraud.llm import bpe, decontamination, language, quality_model, quality_rules, substrings, token_counts, toxicity, warc
+from txfraud.llm import bpe, decontamination, jaccard, language, quality_model, quality_rules, substrings, token_counts, toxicity, warc
 from txfraud.llm.scratch import written
 from txfraud.session import work_path
 from txfraud.sources.tables import read_table
@@ -112,3 +112,8 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages that an earlier document has are removed."""
     docs = substrings.cut_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Number of five-word shingles of every document and the smallest id of its near-duplicate class."""
+    return jaccard.near_duplicates(read_table(spark, root, "documents"))
