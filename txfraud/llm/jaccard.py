@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txfraud.llm.scratch import written
@@ -31,7 +31,8 @@ from txfraud.llm.text import Words, hashed_words, window_hashes
 
 SHINGLE = 5
 MIN_PERCENT = 75
-SLOT_BITS = 18  # frequencies are counted for 2**18 groups of n-grams
+SLOT_BITS = 22  # frequencies are counted for 2**22 groups of n-grams
+BLOCK_SLOTS = 1 << 14  # that many counts travel in one row
 FRAGMENTS = 4  # equal parts of the order, besides one for frequent n-grams
 _ROW = np.uint64(0xA24BAED4963EE407)
 
@@ -70,15 +71,27 @@ def _frequency_ranks(docs: DataFrame, size: int) -> np.ndarray:
         counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for words in hashed_words(batch["text"], fold_case=True):
-                counts += np.bincount(_slots(window_hashes(words, size)[1]), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"slot": used, "n": counts[used]})
+                np.add.at(counts, _slots(window_hashes(words, size)[1]), 1)
+        yield from rows(enumerate(counts.reshape(-1, BLOCK_SLOTS)))
 
-    rows = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << SLOT_BITS)
-    counts[rows["slot"].to_numpy(int)] = rows["n"]
-    usual = max(np.median(counts), 8)
-    return np.floor(np.log2(np.maximum(counts / usual, 1))).astype(np.int64)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield from rows(sums.items())
+
+    def rows(blocks) -> Iterator[pa.RecordBatch]:
+        for block, counts in blocks:
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [counts.tobytes()]})
+
+    schema = "block int, counts binary"
+    partial = docs.select("text").mapInArrow(count, schema)
+    counts = np.zeros(1 << SLOT_BITS, np.int64).reshape(-1, BLOCK_SLOTS)
+    for block, total in partial.repartition("block").mapInArrow(add, schema).collect():
+        counts[block] = np.frombuffer(total, np.int64)
+    usual = max(counts.mean(), 4)
+    return np.floor(np.log2(np.maximum(counts.ravel() / usual, 1))).astype(np.int8)
 
 
 def _overlap_needed(n, percent: int):
@@ -137,14 +150,21 @@ def _fragments(docs: DataFrame, ranks: np.ndarray, size: int) -> DataFrame:
     return docs.select("signature", "text").mapInArrow(cut, "signature long, fragment int, tokens array<long>")
 
 
-def _verified(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``, ``n_a``, ``n_b``) whose overlap, summed over the fragments, suffices."""
+def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, ranks: np.ndarray, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``, ``n_a``, ``n_b``) whose overlap, summed over the fragments, suffices.
+
+    ``texts`` names a document of ``docs`` for each signature; only the sets
+    that occur in pairs are made again.
+    """
+    needed = texts.join(pairs.select("a").union(pairs.select("b")).distinct().toDF("signature"), "signature")
+    parts = written(_fragments(docs.join(needed, "id").select("signature", "text"), ranks, size), "fragments")
     left = parts.select(F.col("signature").alias("a"), "fragment", F.col("tokens").alias("tokens_a"))
     right = parts.select(F.col("signature").alias("b"), "fragment", F.col("tokens").alias("tokens_b"))
     partial = (
         pairs.join(left, "a")
         .join(right, ["b", "fragment"])
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long").alias("common"))
+        .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("common"))
+        .distinct()  # a repeated row gives its fragments twice
     )
     total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
     return total.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
@@ -182,41 +202,50 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     ranks = _frequency_ranks(source, size)
     rows = written(_profiles(source, ranks, size, percent), "sets")
     sets = rows.where("signature is not null").select("signature", "n", "prefix").dropDuplicates(["signature"])
-    tokens = sets.select("signature", "n", F.size("prefix").alias("length"), F.explode("prefix").alias("token"))
+    tokens = sets.select("signature", "n", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
     ends = tokens.groupBy("token").agg(F.min("signature").alias("least"), F.max("signature").alias("most"))
     shared = written(tokens.join(ends.where("least < most").select("token"), "token"), "shared_tokens")
 
     # The most central set of a token is the one with the largest share of its prefix found elsewhere.
     share = shared.groupBy("signature").agg((F.count("*") / F.first("length")).alias("share"))
-    member = written(shared.join(share, "signature").select("token", "signature", "n", "share"), "token_members")
+    member = written(shared.join(share, "signature"), "token_members")
     centre = member.groupBy("token").agg(F.max(F.struct("share", "signature", "n")).alias("c"))
     votes = (
         member.join(centre, "token")
         .where(F.col("signature") != F.col("c.signature"))
-        .where(_sizes_allow(F.col("n"), F.col("c.n"), percent))
-        .groupBy("signature", "n", F.col("c.signature").alias("b"), F.col("c.n").alias("n_b"))
+        .groupBy(F.col("signature").alias("a"), F.col("c.signature").alias("b"), F.col("n").alias("n_a"), F.col("c.n").alias("n_b"))
         .agg(F.count("*").alias("votes"))
+        .where(_sizes_allow(percent) & (F.col("votes") >= _votes_needed(percent)))
     )
-    best = votes.groupBy("signature", "n").agg(F.max(F.struct("votes", "b", "n_b")).alias("v"))
-    pairs = written(best.select(F.col("signature").alias("a"), "v.b", F.col("n").alias("n_a"), "v.n_b"), "centre_pairs")
-
-    needed = rows.join(member.select("signature").distinct(), "signature").groupBy("signature").agg(F.min("id").alias("id"))
-    texts = source.join(needed, "id").select("signature", "text")
-    parts = written(_fragments(texts, ranks, size), "fragments")
-    links = written(_verified(pairs, parts, percent), "centre_links")
+    best = votes.groupBy("a", "n_a").agg(F.max(F.struct("votes", "b", "n_b")).alias("v"))
+    pairs = written(best.select("a", "v.b", "n_a", "v.n_b"), "centre_pairs")
+    texts = rows.where("signature is not null").groupBy("signature").agg(F.min("id").alias("id"))
+    links = written(_verified(pairs, source, texts, ranks, size, percent), "centre_links")
 
     classes = connected(links).toDF("signature", "label")
     known = member.join(classes, "signature", "left").select(
-        "token", "signature", "n", F.coalesce("label", "signature").alias("label")
+        "token", "signature", "n", (F.col("length") - F.col("place")).alias("left"), F.coalesce("label", "signature").alias("label")
     )
     mixed = known.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("token")
     open_ = written(known.join(mixed, "token"), "open_tokens")
-    other = open_.toDF("token", "b", "n_b", "label_b")
-    left = open_.toDF("token", "a", "n_a", "label_a").join(other, "token").where(
-        (F.col("label_a") < F.col("label_b")) & _sizes_allow(F.col("n_a"), F.col("n_b"), percent)
+    # The first n-gram that two linked sets share has the others they need after it in both prefixes.
+    enough_left = F.least("left_a", "left_b") >= _votes_needed(percent)
+    pairs = (
+        open_.toDF("token", "a", "n_a", "left_a", "label_a")
+        .join(open_.toDF("token", "b", "n_b", "left_b", "label_b"), "token")
+        .where((F.col("label_a") < F.col("label_b")) & _sizes_allow(percent) & enough_left)
+        .select("a", "b", "n_a", "n_b")
+        .distinct()
     )
-    rest = _verified(written(left.select("a", "b", "n_a", "n_b").distinct(), "open_pairs"), parts, percent)
-    classes = connected(links.union(rest)).toDF("signature", "label")
+    pairs = written(pairs, "open_candidates")
+    prefix = sets.select("signature", "prefix")
+    votes = (
+        pairs.join(prefix.toDF("a", "prefix_a"), "a")
+        .join(prefix.toDF("b", "prefix_b"), "b")
+        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("prefix_a", "prefix_b")).alias("votes"))
+    )
+    pairs = written(votes.where(F.col("votes") >= _votes_needed(percent)).drop("votes"), "open_pairs")
+    classes = connected(links.union(_verified(pairs, source, texts, ranks, size, percent))).toDF("signature", "label")
 
     labelled = written(
         rows.join(classes, "signature", "left").select("id", "n", F.coalesce("label", "signature").alias("label")), "classes"
@@ -227,8 +256,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     )
 
 
-def _sizes_allow(n_a, n_b, percent: int):
-    return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+def _sizes_allow(percent: int) -> Column:
+    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+
+
+def _votes_needed(percent: int) -> Column:
+    """How many n-grams of their prefixes two linked sets share at least.
+
+    Up to the end of the prefix that ends first, all common n-grams are in both
+    prefixes; after it, at most the rest of that set is common.
+    """
+    overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    rest = F.ceil(F.greatest("n_a", "n_b") * percent / 100) - 1
+    return F.greatest(overlap - rest, F.lit(1))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
