@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +103,19 @@ def test_combined_classes_keep_every_row(spark, root):
     frauds, legit = df.filter("tx_fraud = 1"), df.filter("tx_fraud = 0")
     both = sampling.combine_classes(frauds, legit, frauds.limit(3))
     assert both.count() == frauds.count() + legit.count() + 3
+
+
+def test_auc_of_huge_counts_null_groups_and_no_rows(spark):
+    n = 4_000_000_000
+    scores = spark.createDataFrame([("a", 1, n, 0), ("a", 0, 0, n), (None, 1, 1, 0), (None, 2, 0, 1)], "g string, s int, _p long, _n long")
+    found = {r.g: r for r in evaluation._auc_from_scores(scores, ["g"], "s", 4).collect()}
+    assert found["a"].roc_auc == 1.0 and found["a"].positives == n
+    assert found[None].roc_auc == 0.0
+    empty = evaluation.roc_auc(spark.createDataFrame([], "score double, tx_fraud int")).first()
+    assert (empty.positives, empty.negatives, empty.roc_auc) == (0, 0, None)
+
+
+def test_grouped_auc_spreads_a_group_over_tasks(spark):
+    rows = spark.range(1000).selectExpr("id % 3 g", "rand(1) score", "int(id % 2) tx_fraud")
+    plan = evaluation.roc_auc(rows, by=["g"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(g#\d+L?, _bucket#\d+", plan)

@@ -104,3 +104,10 @@ def test_read_raw_log_strips_outer_white_space(spark, scratch):
 def test_amount_forms(spark, amount, ok):
     got = lines.parse_lines(_lines(spark, [f"1,2019-08-22 06:00:00,5,0,{amount},21600,0,0,0"])).first()
     assert got.malformed == (not ok)
+
+
+def test_line_break_inside_a_field_is_malformed(spark):
+    # Made-up records: the second has a line break after its customer.
+    good = "7,2025-06-01 10:00:00,1,5,1.0,0,0,0,0"
+    rows = lines.parse_lines(_lines(spark, [good, good.replace(",1,5", ",1\n,5")])).collect()
+    assert sorted(r.malformed for r in rows) == [False, True]

@@ -109,3 +109,15 @@ def test_train_validate_promote_records_run(spark, small_root, scratch):
     assert second["champion_run_id"] == first["run_id"]
     # Same data and seeds give the same replicates: no higher mean, no promotion.
     assert second["decision"] == "keep" and second["model_path"] is None
+
+
+def test_all_times_of_day_are_features_when_one_is_absent(spark):
+    rows = spark.range(400).selectExpr(
+        "id transaction_id", "float(id % 37) tx_amount", "int(id * 60) tx_time_seconds", "int(id % 2) is_zero_terminal",
+        "int(1 + id % 3) time_of_day", "int(id % 37 > 20) tx_fraud",
+    )
+    fitted = model.fit(rows)
+    assert len(model.coefficients(fitted)) == 7
+    assert model.feature_matrix(fitted, rows).columns[-6:] == [f"f{i}" for i in range(6)]
+    night = rows.limit(1).selectExpr("* except (time_of_day)", "4 time_of_day")
+    assert model.score(fitted, night).count() == 1

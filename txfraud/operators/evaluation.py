@@ -9,6 +9,9 @@ it, using the range-bucketed running sum of :mod:`txfraud.operators.ranking`.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +20,10 @@ from txfraud.functions.columns import utc_date
 from txfraud.operators.ranking import bucketize, sum_before
 
 
-def default_buckets(df: DataFrame, grouped: bool) -> int:
-    """Score buckets for the ordered windows: a few per shuffle partition.
-
-    Grouped AUCs already spread over their groups, so fewer buckets do.
-    """
+def default_buckets(df: DataFrame) -> int:
+    """Score buckets for the ordered windows: a few per shuffle partition, which follow the data."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return 32 if grouped else max(64, min(4096, 4 * parts))
+    return max(64, 4 * parts)
 
 
 def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int) -> DataFrame:
@@ -41,10 +41,11 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
     if by:
         # One row per group with a fixed-size array; AQE broadcasts it when
         # its measured size is small and shuffles otherwise.
-        bounds = per_score.groupBy(*by).agg(q)
-        return per_score.join(bounds, by).withColumn(
-            "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < key))
-        ).drop("_bounds")
+        bounds = per_score.groupBy(*[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)]).agg(q)
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_by_{i}")) for i, c in enumerate(by)])
+        return per_score.join(bounds, same).select(
+            per_score["*"], F.size(F.filter(F.col("_bounds"), lambda b: b < key)).alias("_bucket")
+        )
     row = per_score.agg(q).first()
     edges = sorted(set(row[0])) if row and row[0] else []
     return bucketize(per_score, key, edges, "_bucket")
@@ -71,7 +72,7 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: li
     input is scanned once.
     """
     by = list(by or [])
-    buckets = buckets or default_buckets(df, bool(by))
+    buckets = buckets or default_buckets(df)
     w = F.col(weight) if weight else F.lit(1)
     y = F.col(label)
     per_score = df.filter(y.isin(0, 1) & F.col(score).isNotNull()).groupBy(*by, score).agg(
@@ -91,7 +92,8 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "tx_fraud", by: li
 
 
 def _auc_from_scores(per_score: DataFrame, by: list[str], score: str, buckets: int) -> DataFrame:
-    bucketed = _score_buckets(per_score, by, score, buckets)
+    # Without this exchange a join on the group alone would leave each group's scores in one task.
+    bucketed = _score_buckets(per_score, by, score, buckets).repartition(*by, "_bucket")
     inside = Window.partitionBy(*by, "_bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("_n").over(inside), F.lit(0))
     per_bucket = (
@@ -100,9 +102,11 @@ def _auc_from_scores(per_score: DataFrame, by: list[str], score: str, buckets: i
         .agg(F.sum("_inner").alias("_inner"), F.sum("_p").alias("_bp"), F.sum("_n").alias("_bn"))
     )
     lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    wins = F.col("_inner") + F.col("_bp") * F.coalesce(F.sum("_bn").over(lower), F.lit(0))
+    wins = F.col("_inner") + F.col("_bp").cast("double") * F.coalesce(F.sum("_bn").over(lower), F.lit(0)).cast("double")
     agg = per_bucket.withColumn("_wins", wins).groupBy(*by).agg(
-        F.sum("_bp").alias("positives"), F.sum("_bn").alias("negatives"), F.sum("_wins").alias("_wins")
+        F.coalesce(F.sum("_bp"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("_bn"), F.lit(0)).alias("negatives"),
+        F.sum("_wins").alias("_wins")
     )
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),

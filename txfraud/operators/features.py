@@ -73,29 +73,20 @@ def attach_terminal_rate(df: DataFrame, rates: DataFrame) -> DataFrame:
 
     ``rates`` is the output of :func:`terminal_fraud_rates`.  Terminals with
     a row take their own rate; the others take the rate of the total row.
-    Both lookups are equi-joins in one plan: unseen rows carry the key of the
-    total row, which the rollup makes exactly one row.  The per-terminal
-    table has one row per terminal, far fewer than transactions; AQE
+    The total is a scalar subquery, so only the per-terminal lookup is a join.
+    Its table has one row per terminal, far fewer than transactions; AQE
     broadcasts it when its measured size is small and keeps a shuffle join
     otherwise.
     """
-    per_terminal = rates.filter(F.col("terminal_id").isNotNull()).select(
+    own = rates.filter(F.col("terminal_id").isNotNull()).select(
         "terminal_id", F.col("percent_fraud_on_terminal").alias("_rate")
     )
-    # The key is computed from the row (its terminal is null) rather than a
-    # literal, so the optimiser keeps a hash join instead of a nested loop.
-    total = rates.filter(F.col("terminal_id").isNull()).select(
-        F.coalesce(F.col("terminal_id").cast("string"), F.lit("all")).alias("_fallback"),
-        F.col("percent_fraud_on_terminal").alias("_global"),
-    )
-    joined = df.join(per_terminal, "terminal_id", "left").withColumn(
-        "_fallback", F.when(F.col("_rate").isNull(), F.lit("all"))
-    )
-    joined = joined.join(total, "_fallback", "left")
+    total = rates.filter(F.col("terminal_id").isNull()).agg(F.max_by("percent_fraud_on_terminal", "labelled_rows"))
     return (
-        joined.withColumn("seen", F.col("_rate").isNotNull())
-        .withColumn("percent_fraud_on_terminal", F.coalesce(F.col("_rate"), F.col("_global")))
-        .drop("_rate", "_global", "_fallback")
+        df.join(own, "terminal_id", "left")
+        .withColumn("seen", F.col("_rate").isNotNull())
+        .withColumn("percent_fraud_on_terminal", F.coalesce(F.col("_rate"), total.scalar()))
+        .drop("_rate")
     )
 
 

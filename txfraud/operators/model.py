@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from txfraud.operators.evaluation import confusion, roc_auc
 
 NUMERIC = ["tx_amount", "tx_time_seconds", "is_zero_terminal"]
 CATEGORICAL = "time_of_day"
+CATEGORIES = ["1", "2", "3", "4"]
 LABEL = "tx_fraud"
 TERMS = ["tx_amount", "tx_time_seconds", "is_zero_terminal", "time_of_day_0", "time_of_day_1", "time_of_day_2"]
 
@@ -34,15 +35,19 @@ REG_PARAMS = [0.0, 0.1, 0.5]
 MAX_ITERS = [100, 500, 1000]
 
 
-def feature_stages(numeric: list[str] = NUMERIC, categorical: str | None = CATEGORICAL) -> list:
+def category_indexer(train: DataFrame, categorical: str = CATEGORICAL) -> StringIndexerModel:
+    """Index all times of day, the most frequent in ``train`` first and absent ones last."""
+    counts = {str(r[0]): r[1] for r in train.groupBy(categorical).count().collect()}
+    labels = sorted(CATEGORIES, key=lambda c: (-counts.get(c, 0), c))
+    return StringIndexerModel.from_labels(labels, categorical, f"{categorical}_index", "error")
+
+
+def feature_stages(train: DataFrame, numeric: list[str] = NUMERIC, categorical: str | None = CATEGORICAL) -> list:
     """Index, one-hot, assemble and standardise; output column ``scaled_features``."""
     stages, inputs = [], list(numeric)
     if categorical:
         stages += [
-            StringIndexer(
-                inputCol=categorical, outputCol=f"{categorical}_index",
-                stringOrderType="frequencyDesc", handleInvalid="error",
-            ),
+            category_indexer(train, categorical),
             OneHotEncoder(inputCols=[f"{categorical}_index"], outputCols=[f"{categorical}_encoded"], dropLast=True),
         ]
         inputs.append(f"{categorical}_encoded")
@@ -65,9 +70,9 @@ def logistic(reg_param: float = 0.0, max_iter: int = 100, label: str = LABEL) ->
     )
 
 
-def fraud_pipeline(reg_param: float = 0.0, max_iter: int = 100, numeric: list[str] = NUMERIC,
+def fraud_pipeline(train: DataFrame, reg_param: float = 0.0, max_iter: int = 100, numeric: list[str] = NUMERIC,
                    categorical: str | None = CATEGORICAL, label: str = LABEL) -> Pipeline:
-    return Pipeline(stages=feature_stages(numeric, categorical) + [logistic(reg_param, max_iter, label)])
+    return Pipeline(stages=feature_stages(train, numeric, categorical) + [logistic(reg_param, max_iter, label)])
 
 
 def fraud_probability(col: str = "probability") -> Column:
@@ -81,7 +86,7 @@ def feature_matrix(model: PipelineModel, df: DataFrame, slots: int = 6) -> DataF
 
 
 def fit(train: DataFrame, reg_param: float = 0.1, max_iter: int = 100, **kw) -> PipelineModel:
-    return fraud_pipeline(reg_param, max_iter, **kw).fit(train)
+    return fraud_pipeline(train, reg_param, max_iter, **kw).fit(train)
 
 
 def coefficients(model: PipelineModel, terms: list[str] = TERMS) -> list[tuple[str, float]]:
@@ -148,15 +153,15 @@ def tune(train: DataFrame, reg_params: list[float] = REG_PARAMS, max_iters: list
     """Grid search with one hashed train/validation split, then refit the winner.
 
     Validation rows are those with ``uniform(salt, transaction_id)`` below
-    ``validation_share``.  The feature stages are fitted once on the fit
-    rows; the transformed fit and validation rows are persisted so each
+    ``validation_share``.  The feature stages are fitted once on all of
+    ``train``; the transformed fit and validation rows are persisted so each
     iterative fit rereads cached vectors, and ``parallelism`` fits run at a
     time.  The winner has the highest exact validation ROC AUC (ties to the
     earlier grid point) and is refitted on all of ``train``.
     """
     held = uniform_below(salt, "transaction_id", validation_share)
     fit_rows, valid_rows = train.filter(~held), train.filter(held)
-    features = Pipeline(stages=feature_stages(numeric, categorical)).fit(fit_rows)
+    features = Pipeline(stages=feature_stages(train, numeric, categorical)).fit(train)
     fit_x = features.transform(fit_rows).select("transaction_id", "scaled_features", label)
     valid_x = features.transform(valid_rows).select("transaction_id", "scaled_features", label)
     fit_x.persist(StorageLevel.MEMORY_AND_DISK)
@@ -188,7 +193,7 @@ def tune(train: DataFrame, reg_params: list[float] = REG_PARAMS, max_iters: list
     results = [(reg, iters, aucs.get(i)) for i, (reg, iters) in enumerate(grid)]
     best = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else float("-inf"), -i))
     reg, iters, _ = results[best]
-    model = fraud_pipeline(reg, iters, numeric, categorical, label).fit(train)
+    model = fraud_pipeline(train, reg, iters, numeric, categorical, label).fit(train)
     return TuningResult(model, reg, iters, results)
 
 

@@ -40,10 +40,11 @@ def record_run(spark: SparkSession, store: str, experiment: str, params: dict[st
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # a store that has not recorded anything yet
+    """The table at ``path``, None before its first record; other read errors are raised."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return None
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_history(spark: SparkSession, *stores: str) -> tuple[DataFrame, DataFrame]:

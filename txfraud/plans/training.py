@@ -71,7 +71,7 @@ def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The six standardised model inputs of each training row."""
     train, _ = _sides(spark, root)
-    stages = model.Pipeline(stages=model.feature_stages()).fit(train)
+    stages = model.Pipeline(stages=model.feature_stages(train)).fit(train)
     return model.feature_matrix(stages, train.select("transaction_id", *model.NUMERIC, model.CATEGORICAL)).select(
         "transaction_id", *[f"f{i}" for i in range(6)]
     )
@@ -266,9 +266,10 @@ def request_model_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def train_request_model(spark: SparkSession, root: str, path: str) -> PipelineModel:
     """Fit and save the four-feature logistic model behind the request scorer."""
-    fitted = model.fraud_pipeline(0.0, 100, numeric=REQUEST_NUMERIC, categorical=None).fit(
-        request_model_rows(spark, root)
-    )
+    written = work_path(spark, "request_model_rows", fresh=True)
+    request_model_rows(spark, root).write.parquet(written)
+    rows = spark.read.parquet(written)
+    fitted = model.fraud_pipeline(rows, 0.0, 100, numeric=REQUEST_NUMERIC, categorical=None).fit(rows)
     fitted.write().save(path)
     return fitted
 

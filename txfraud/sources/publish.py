@@ -40,9 +40,11 @@ def to_wire_lines(df: DataFrame) -> DataFrame:
 
 def _send(chunk: DataFrame, target: str | None, fmt: str, options: dict[str, str] | None, chunk_id: int) -> None:
     if fmt == "text":
-        from txfraud.streaming.ingest import write_batch
+        from txfraud.streaming.ingest import path_exists
 
-        write_batch(chunk.select("value"), target, chunk_id, key="chunk", fmt="text")
+        folder = f"{target}/chunk={chunk_id}"
+        if not path_exists(chunk.sparkSession, f"{folder}/_SUCCESS"):  # else sent before a restart
+            chunk.select("value").write.mode("errorifexists").text(folder)
     elif fmt == "kafka":
         chunk.select("value").write.format("kafka").options(**(options or {})).save()
     else:
