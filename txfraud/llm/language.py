@@ -64,10 +64,11 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
     one bit per place for each chosen text, whatever its length.  Without any
     labelled text the model knows no language.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
+    known = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
+    known = known.where(F.col("text").isNotNull() & F.col("language").isNotNull())
     order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
     chosen = (
-        known.select(F.col(key).alias("key"), F.col(language).alias("language"))
+        known.select("key", "language")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= rows)
         .select(F.col("key").alias("chosen"))
@@ -78,8 +79,8 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
         return pa.array((np.packbits(presence([t.as_py()])[0] > 0).tobytes() for t in utf8(texts)), pa.binary())
 
     sample = (
-        known.join(chosen, F.col(key) == F.col("chosen"))
-        .select(F.col(language).alias("language"), F.arrow_udf(bits, "binary")(F.col(text)).alias("bits"))
+        known.join(chosen, F.col("key") == F.col("chosen"))
+        .select("language", F.arrow_udf(bits, "binary")("text").alias("bits"))
         .toPandas()
         .sort_values(["language", "bits"], ignore_index=True)
     )

@@ -176,7 +176,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     letters = letter_model(docs, text)
     ids = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic")).distinct()
     take = lambda value: ids.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(rows)
-    sample = docs.join(take(1).union(take(0)), F.col(key) == F.col("id")).select("toxic", F.col(text).alias("text"))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    sample = texts.join(take(1).union(take(0)), "id").select("toxic", "text")
     sample = sample.where("text is not null").dropDuplicates(["text", "toxic"]).cache()
 
     def features(texts: pa.Array) -> pa.Array:
