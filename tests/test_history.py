@@ -101,6 +101,18 @@ def test_replay_small_history(spark):
     assert got["c"].decision == "keep" and got["c"].champion_run_id == "b"
 
 
+def test_replay_carries_the_champion_over_batches(spark):
+    runs, metrics = _history(spark, [("a", A), ("b", B), ("c", A)], {})
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        got = {r.run_id: (r.decision, r.champion_run_id) for r in history.replay_promotions(runs, metrics).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {"a": ("promote", None), "b": ("promote", "a"), "c": ("keep", "b")}
+
+
 def test_two_group_ttest(spark):
     rows = [("x", "A", v) for v in A] + [("x", "B", v) for v in B] + [("x", "B", float("nan"))]
     rows += [("y", "A", 0.7), ("y", "A", 0.7), ("y", "B", 0.71), ("y", "B", 0.71)]

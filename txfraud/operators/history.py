@@ -9,6 +9,8 @@ replicates carry no evidence.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,23 +173,28 @@ def _pooled_p(a, b) -> float | None:
     return student_t_two_sided_p_py(t, df)
 
 
-def _replay_group(alpha: float):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["started_at", "run_id"], kind="mergesort")
-        champion, out = None, []
-        for run in pdf.itertuples(index=False):
-            p = None
-            if champion is None:
-                decision = "promote"
-            elif run.roc_auc_mean > champion.roc_auc_mean:
-                p = _pooled_p(champion, run)
-                decision = "promote" if p is not None and p < alpha else "keep"
-            else:
-                decision = "keep"
-            out.append((run.experiment, run.run_id, None if champion is None else champion.run_id, p, decision))
-            if decision == "promote":
-                champion = run
-        return pd.DataFrame(out, columns=[f.name for f in _REPLAY_SCHEMA.fields])
+def _replay(alpha: float):
+    """Fold over runs sorted by experiment and time; only the champion outlives a batch."""
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        champion = None
+        for batch in batches:
+            out = []
+            for run in batch.itertuples(index=False):
+                if champion is not None and champion.experiment != run.experiment:
+                    champion = None
+                p = None
+                if champion is None:
+                    decision = "promote"
+                elif run.roc_auc_mean > champion.roc_auc_mean:
+                    p = _pooled_p(champion, run)
+                    decision = "promote" if p is not None and p < alpha else "keep"
+                else:
+                    decision = "keep"
+                out.append((run.experiment, run.run_id, None if champion is None else champion.run_id, p, decision))
+                if decision == "promote":
+                    champion = run
+            yield pd.DataFrame(out, columns=[f.name for f in _REPLAY_SCHEMA.fields])
 
     return replay
 
@@ -196,14 +203,17 @@ def replay_promotions(runs: DataFrame, run_metrics: DataFrame, alpha: float = AL
     """The decision every run would have received, replaying the gate in time order.
 
     The champion after each run depends on every earlier decision, so each
-    experiment is folded sequentially.  The fold runs per experiment in a
-    Python worker over run summaries only (a few numbers per run, never the
-    replicates), with experiments spread across tasks.
+    experiment is folded sequentially, with experiments spread across tasks.
+    The fold streams over sorted run summaries (a few numbers per run, never
+    the replicates), so memory does not grow with an experiment.
     """
     s = _runs_with_summary(runs, run_metric_summary(run_metrics)).select(
         "experiment", "run_id", "started_at", "n", "roc_auc_mean", "roc_auc_var"
     )
-    return s.groupBy("experiment").applyInPandas(_replay_group(alpha), _REPLAY_SCHEMA)
+    in_time = [F.col("started_at").asc_nulls_last(), F.col("run_id").asc_nulls_last()]
+    return (
+        s.repartition("experiment").sortWithinPartitions("experiment", *in_time).mapInPandas(_replay(alpha), _REPLAY_SCHEMA)
+    )
 
 
 def experiment_leaderboard(runs: DataFrame, run_metrics: DataFrame, k: int = 5) -> DataFrame:
