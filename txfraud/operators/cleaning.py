@@ -52,16 +52,19 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.filter(~incomplete())
 
 
-def earliest_per_key(df: DataFrame, key: str, order: list[Column], keep: list[str]) -> DataFrame:
+def earliest_per_key(df: DataFrame, key: str, order: list[str | Column], keep: list[str]) -> DataFrame:
     """One row per ``key``: the smallest by ``order`` (nulls first, NaN largest).
 
     Expressed as ``min(struct(order..., keep...))`` per key, a sort-based
     aggregate with a map-side partial step: each task collapses its copies
     before the shuffle, so a key holding a large share of rows is reduced
     locally instead of landing whole on one reducer.  The result does not
-    depend on row order or partitioning.
+    depend on row order or partitioning.  A column that ``order`` names is
+    carried once, for the order and for the output.
     """
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [F.col(c).alias(c) for c in keep]
+    named = [o for o in order if isinstance(o, str)]
+    fields = [F.col(o) if isinstance(o, str) else o.alias(f"_o{i}") for i, o in enumerate(order)]
+    fields += [F.col(c) for c in keep if c not in named]
     return (
         df.groupBy(key)
         .agg(F.min(F.struct(*fields)).alias("_r"))
@@ -76,7 +79,7 @@ def dedup_transactions(df: DataFrame) -> DataFrame:
     customer, terminal, amount, seconds, days, label and scenario, nulls
     first.  Exact copies collapse to one row.
     """
-    order = [F.col("tx_datetime").isNull(), F.col("tx_datetime")] + [F.col(c) for c in TIE_BREAK]
+    order = [F.col("tx_datetime").isNull(), "tx_datetime", *TIE_BREAK]
     keep = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
     out = earliest_per_key(df, "transaction_id", order, keep)
     return out.select(*TRANSACTION_COLUMNS)

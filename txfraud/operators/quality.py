@@ -86,7 +86,7 @@ def repair_audit(df: DataFrame) -> DataFrame:
         .withColumn("terminal_id", F.coalesce(F.col("terminal_id"), F.lit(0).cast("bigint")))
         .filter(F.col("tx_datetime").isNotNull()),
         "transaction_id",
-        [F.col("tx_datetime")] + [F.col(c) for c in TIE_BREAK],
+        ["tx_datetime", *TIE_BREAK],
         ["_terminal_in", "customer_id", "tx_time_seconds", "tx_time_days"],
     )
     c, s, d = F.col("customer_id"), F.col("tx_time_seconds"), F.col("tx_time_days")

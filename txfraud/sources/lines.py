@@ -138,7 +138,7 @@ def first_arrival(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     map-side partial step, so heavily redelivered ids do not skew one task.
     """
     keep = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"] + (extra or [])
-    out = earliest_per_key(rows, "transaction_id", [F.col("arrived_at"), F.col("line_id")], keep)
+    out = earliest_per_key(rows, "transaction_id", ["arrived_at", "line_id"], keep)
     return out.select("transaction_id", *keep)
 
 
