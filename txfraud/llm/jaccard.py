@@ -13,8 +13,8 @@ summed per pair.
 Classes may hold a large part of the corpus, so pairs inside a class are not
 listed.  Equal sets count as one.  Every set is first compared with the most
 central set among those it shares n-grams with, which joins nearly all of a
-class.  Then only pairs from different classes remain, and all of them are
-compared.
+class.  Then every set is compared with its likeliest partner in another class.
+Only pairs from classes that are still apart remain, and all of them are compared.
 """
 
 from __future__ import annotations
@@ -239,13 +239,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     )
     pairs = written(pairs, "open_candidates")
     prefix = sets.select("signature", "prefix")
+    shared_part = F.size(F.array_intersect("prefix_a", "prefix_b"))
     votes = (
         pairs.join(prefix.toDF("a", "prefix_a"), "a")
         .join(prefix.toDF("b", "prefix_b"), "b")
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("prefix_a", "prefix_b")).alias("votes"))
+        .select("a", "b", "n_a", "n_b", shared_part.alias("votes"))
     )
-    pairs = written(votes.where(F.col("votes") >= _votes_needed(percent)).drop("votes"), "open_pairs")
-    classes = connected(links.union(_verified(pairs, source, texts, ranks, size, percent))).toDF("signature", "label")
+    pairs = written(votes.where(F.col("votes") >= _votes_needed(percent)), "open_pairs")
+
+    # The likeliest partner of every set first: it joins most classes that belong together.
+    likely = F.struct(F.col("votes") / (F.col("n_a") + F.col("n_b")), "a", "b", "n_a", "n_b")
+    best = pairs.groupBy("a").agg(F.max(likely).alias("v")).union(pairs.groupBy("b").agg(F.max(likely).alias("v")))
+    best = written(best.select("v.a", "v.b", "v.n_a", "v.n_b").distinct(), "likely_pairs")
+    links = written(links.union(_verified(best, source, texts, ranks, size, percent)), "likely_links")
+    classes = connected(links)
+    apart = (
+        pairs.drop("votes")
+        .join(classes.toDF("a", "label_a"), "a", "left")
+        .join(classes.toDF("b", "label_b"), "b", "left")
+        .where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))
+        .select("a", "b", "n_a", "n_b")
+    )
+    rest = written(apart.join(best, ["a", "b"], "left_anti"), "last_pairs")
+    classes = connected(links.union(_verified(rest, source, texts, ranks, size, percent))).toDF("signature", "label")
 
     labelled = written(
         rows.join(classes, "signature", "left").select("id", "n", F.coalesce("label", "signature").alias("label")), "classes"
