@@ -88,7 +88,7 @@ def _frequency_ranks(docs: DataFrame, size: int) -> np.ndarray:
     schema = "block int, counts binary"
     partial = docs.select("text").mapInArrow(count, schema)
     counts = np.zeros(1 << SLOT_BITS, np.int64).reshape(-1, BLOCK_SLOTS)
-    for block, total in partial.repartition("block").mapInArrow(add, schema).collect():
+    for block, total in written(partial.repartition("block").mapInArrow(add, schema), "frequencies").collect():
         counts[block] = np.frombuffer(total, np.int64)
     usual = max(counts.mean(), 4)
     return np.floor(np.log2(np.maximum(counts.ravel() / usual, 1))).astype(np.int8)
@@ -204,7 +204,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sets = rows.where("signature is not null").select("signature", "n", "prefix").dropDuplicates(["signature"])
     tokens = sets.select("signature", "n", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
     ends = tokens.groupBy("token").agg(F.min("signature").alias("least"), F.max("signature").alias("most"))
-    shared = written(tokens.join(ends.where("least < most").select("token"), "token"), "shared_tokens")
+    several = written(ends.where("least < most").select("token"), "tokens_of_several")
+    shared = written(tokens.join(several, "token"), "shared_tokens")
 
     # The most central set of a token is the one with the largest share of its prefix found elsewhere.
     share = shared.groupBy("signature").agg((F.count("*") / F.first("length")).alias("share"))
