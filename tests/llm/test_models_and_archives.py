@@ -43,16 +43,30 @@ def test_quality_of_empty_texts_has_a_score(spark, docs, no_docs):
     assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
 
 
-def test_disguised_insults_are_restored_and_scored(spark):
+@pytest.fixture(scope="module")
+def toxicity_model(spark):
     # Invented texts; the insults are mild and stand for a word list.
     insults = ["idiot", "moron", "scum"]
     rows = [(i, " ".join([*prose(i, 30), insults[i % 3]] if i % 2 else prose(i, 30)), i % 2) for i in range(160)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(df, df.select("doc_id", "toxic"))
+    return toxicity.fit(df, df.select("doc_id", "toxic"))
+
+
+def _toxic(spark, model, texts):
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxicity.score("text", model).alias("s"))
+    return {r.text for r in found.collect() if r.s >= 0.5}
+
+
+def test_disguised_insults_are_restored_and_scored(spark, toxicity_model):
     tests = ["you 1d1ot", "what a m0r0n", "s.c.u.m", "i d i o t", "idiooooot", "IDIOT!!!"]
     clean = [" ".join(prose(1000 + i, 40)) for i in range(20)] + ["", None]
-    found = spark.createDataFrame([(t,) for t in tests + clean], "text string").select("text", toxicity.score("text", model).alias("s"))
-    assert {r.text for r in found.collect() if r.s >= 0.5} == set(tests)
+    assert _toxic(spark, toxicity_model, tests + clean) == set(tests)
+
+
+def test_insults_next_to_signs_are_scored(spark, toxicity_model):
+    # Made-up lines.
+    tests = ["(idiot)", "complete-idiot", "kalo,idiot", "mira.Idiot", "(m0r0n)", "kalo/1d1ot"]
+    assert _toxic(spark, toxicity_model, [*tests, "(kalo)", "mira-tuve", "lo,ka"]) == set(tests)
 
 
 @pytest.fixture()

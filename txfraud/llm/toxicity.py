@@ -2,8 +2,8 @@
 
 Writers disguise a word by swapping letters for look-alikes, repeating letters
 or putting signs and spaces between them.  Such a word is read as the output of
-a noisy channel: every sign may stand for several letters or for nothing, and
-the likeliest reading under a character language model of the corpus is
+a noisy channel: every sign may stand for several letters, for nothing or for a
+word boundary, and the likeliest reading under a character language model of the corpus is
 restored (Viterbi search).  The restored words are then scored by how much
 more often words like them occur in toxic texts.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +39,12 @@ LOOK_ALIKES = {
 }
 SEPARATORS = set(".-_*~'`,:/\\")
 SWAP_COST, SKIP_COST, REPEAT_COST = 1.0, 0.5, 0.7
+BREAK_COST = 4.0  # of a word boundary at a sign that has look-alikes
+ENTRY_GAIN = 6.0  # of a reading that finds a word known to be toxic
 
 _ENDS = re.compile(r"^[^\w@$!|+(€£]+|[^\w@$+€£]+$")
 _ODD = re.compile(r"[^\W\d_][\d@$!|+(€£.\-_*~'`,:/\\]+[^\W\d_]|[\d@$!|+(€£][^\W\d_]|[^\W\d_][\d@$+€£]|(\w)\1\1")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _THRICE = re.compile(r"(.)\1\1")
 _DECORATION = re.compile(r"([@$+])\1\1+$")
 _SPACED = re.compile(rb"(?<!\S)(?:[A-Za-z0-9@$!|+][.,*_-]?[ \t]){2,}[A-Za-z0-9@$!|+](?!\S)")
@@ -73,32 +77,69 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log((counts + 20 * backed) / (counts.sum(2, keepdims=True) + 20))
 
 
-def restore(word: str, letters: np.ndarray) -> str:
-    """The likeliest plain reading of a lower-case word.
+class Lexicon(NamedTuple):
+    """Words and word beginnings that a reading should find where the signs allow it."""
+
+    words: frozenset[str] = frozenset()
+    beginnings: frozenset[str] = frozenset()
+    parts: frozenset[str] = frozenset()  # every beginning of an entry, and the entries
+
+    @classmethod
+    def of(cls, weights: dict[str, float]) -> Lexicon:
+        words = frozenset(f[:-1] for f in weights if f.endswith("."))
+        beginnings = frozenset(f for f in weights if not f.endswith("."))
+        return cls(words, beginnings, frozenset(w[:n] for w in words | beginnings for n in range(1, len(w) + 1)))
+
+
+def restore(text: str, letters: np.ndarray, lexicon: Lexicon = Lexicon()) -> list[str]:
+    """The words of the likeliest plain reading of a lower-case text.
 
     Each sign is a column of a lattice: it may be read as itself or a
-    look-alike, skipped as a separator, or dropped as a repetition of the
-    letter before.  A state is the last two letters read.
+    look-alike, skipped as a separator, dropped as a repetition of the letter
+    before, or, unless it is a letter, read as a word boundary.  A state is the
+    last two letters read and, while it may become an entry of ``lexicon``, the
+    word so far: entries are likelier than their letters alone tell.  Without
+    entries, a sign that has look-alikes is no boundary.
     """
-    states = {(0, 0): (0.0, "")}
-    for sign in word:
-        readings = [(sign, 0.0)] if sign.isalpha() else [(x, SWAP_COST) for x in LOOK_ALIKES.get(sign, "")]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+    states: dict[tuple, tuple] = {(0, 0, ""): (0.0, None)}  # a reading is its last letter and the reading before
+    for sign in text:
+        is_letter = sign.isalpha()
+        readings = [(sign, 0.0)] if is_letter else [(x, SWAP_COST) for x in LOOK_ALIKES.get(sign, "")]
+        after: dict[tuple, tuple] = {}
 
-        def offer(state: tuple[int, int], score: float, read: str) -> None:
+        def offer(state: tuple, score: float, read: tuple | None) -> None:
             if state not in after or score > after[state][0]:
                 after[state] = (score, read)
 
-        for (a, b), (score, read) in states.items():
+        for state, (score, read) in states.items():
+            a, b, begun = state
             for letter, cost in readings:
                 code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                offer((b, code), score - cost + (letters[a, b, code] if code else -5.0), read + letter)
-                if read.endswith(letter):
-                    offer((a, b), score - cost - REPEAT_COST, read)
+                longer = None if begun is None or begun + letter not in lexicon.parts else begun + letter
+                value = score - cost + (letters[a, b, code] if code else -5.0)
+                if longer in lexicon.beginnings:
+                    value, longer = value + ENTRY_GAIN, None
+                offer((b, code, longer), value, (letter, read))
+                if read and read[0] == letter:
+                    offer(state, score - cost - REPEAT_COST, read)
             if sign in SEPARATORS or not readings:
-                offer((a, b), score - SKIP_COST, read)
+                offer(state, score - SKIP_COST, read)
+            if not is_letter and (lexicon.parts or not readings or sign in SEPARATORS):
+                cost = BREAK_COST if readings else SKIP_COST
+                offer((b, 0, ""), score - cost + _end(state, letters, lexicon), (" ", read))
         states = after
-    return max((score + letters[a, b, 0], read) for (a, b), (score, read) in states.items())[1]
+    read = max(((score + _end(state, letters, lexicon), read) for state, (score, read) in states.items()), key=itemgetter(0))[1]
+    signs = []
+    while read:
+        signs.append(read[0])
+        read = read[1]
+    return "".join(reversed(signs)).split()
+
+
+def _end(state: tuple, letters: np.ndarray, lexicon: Lexicon) -> float:
+    """What it adds to the score of a reading to end its last word here."""
+    a, b, begun = state
+    return 0.0 if begun == "" else letters[a, b, 0] + (ENTRY_GAIN if begun in lexicon.words else 0.0)
 
 
 class Reader:
@@ -106,36 +147,39 @@ class Reader:
 
     def __init__(self, letters: np.ndarray, weights: dict[str, float] | None = None):
         self.letters, self.weights = letters, weights
-        self.known: dict[bytes, tuple[str, ...] | float] = {}
-
-    def plain(self, word: bytes) -> str:
-        text = word.decode().lower().strip(".,!?;:*#%&")
-        if not text.isalpha():
-            text = _DECORATION.sub("", _ENDS.sub("", text))
-            odd = _ODD.search(text)
-        else:
-            odd = _THRICE.search(text)
-        return restore(text, self.letters) if odd and len(text) <= LONGEST else text
-
-    def _value(self, word: bytes) -> tuple[str, ...] | float:
-        text = self.plain(word)
-        if len(text) < STEMS[0]:
-            return 0.0
-        features = (text + ".", text[: STEMS[0]], text[: STEMS[1]])
+        self.lexicon = Lexicon.of(weights or {})
+        self.known: dict[bytes, tuple] = {}
+
+    def words(self, token: bytes) -> set[str]:
+        """The words that a token may stand for: its runs of letters, and its likeliest reading if it looks disguised."""
+        text = token.decode().lower().strip(".,!?;:*#%&")
+        if text.isalpha():
+            if not _THRICE.search(text) or len(text) > LONGEST:
+                return {text}
+            return set(restore(text, self.letters, self.lexicon))
+        found = set(_LETTERS.findall(text))
+        text = _DECORATION.sub("", _ENDS.sub("", text))
+        if len(text) <= LONGEST and (_ODD.search(text) or _THRICE.search(text)):
+            found.update(restore(text, self.letters, self.lexicon))
+        return found
+
+    def _values(self, words: set[str]) -> tuple:
+        """All features of the words or, with weights, the weight of each word that has one."""
+        features = [(w + ".", w[: STEMS[0]], w[: STEMS[1]]) for w in words if len(w) >= STEMS[0]]
         if self.weights is None:
-            return features
+            return tuple(f for word in features for f in word)
         weight = self.weights.get
-        return max(weight(features[0], 0.0), weight(features[1], 0.0), weight(features[2], 0.0))
+        return tuple(v for word in features if (v := max(weight(f, 0.0) for f in word)))
 
     def read(self, text: bytes) -> list:
-        """Per distinct word its features or, with weights, its weight where it has one."""
+        """The features of all distinct tokens or, with weights, the weights of their words."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         known, words = self.known, set(text.split())
         words.update(re.sub(rb"[\s.,*_-]", b"", run) for run in _SPACED.findall(text))
         for word in words.difference(known):
-            known[word] = self._value(word)
-        return [v for v in map(known.__getitem__, words) if v]
+            known[word] = self._values(self.words(word))
+        return [v for values in map(known.__getitem__, words) if values for v in values]
 
 
 _readers: dict[bytes, Reader] = {}
@@ -182,7 +226,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     def features(texts: pa.Array) -> pa.Array:
         reader = _reader(letters, None)
-        return pa.array(({f for word in reader.read(t.as_py()) for f in word} for t in utf8(texts)), pa.list_(pa.string()))
+        return pa.array((set(reader.read(t.as_py())) for t in utf8(texts)), pa.list_(pa.string()))
 
     size = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     counts = (
