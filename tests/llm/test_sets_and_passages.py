@@ -81,6 +81,15 @@ def test_leaks_are_found_copied_or_edited(spark, docs):
     assert decontamination.drop_leaks(docs, benchmark).count() == docs.count() - 6
 
 
+def test_a_copy_behind_repeats_of_its_opening_is_found(spark):
+    item = [f"rare{k}" for k in range(40)]
+    repeats = [w for k in range(10) for w in [*item[:3], *prose(210 + k, 7)]]
+    rows = [(1, " ".join(repeats + item)), (2, " ".join(prose(230, 6000)))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert [(r.doc_id, r.score) for r in found] == [(1, 1.0)]
+
+
 @pytest.mark.parametrize("operator", [jaccard.near_duplicates, substrings.cut_repeats, substrings.drop_repeats])
 def test_empty_tables(no_docs, operator):
     assert operator(no_docs).count() == 0

@@ -113,6 +113,26 @@ def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
+def _openings(row: np.ndarray, item: np.ndarray, begin: np.ndarray, slack: np.ndarray) -> np.ndarray:
+    """Places of the passages to align, so that each start is at most the slack after that of an aligned one.
+
+    The starts are in order within each row and item.
+    """
+    pair = np.zeros(len(row), np.int64)
+    pair[1:] = np.cumsum((row[1:] != row[:-1]) | (item[1:] != item[:-1]))
+    span = int(begin.max(initial=0) - begin.min(initial=0) + slack.max(initial=0)) + 1
+    place = pair * span + begin - begin.min(initial=0)  # one line of starts, in which pairs lie apart
+    following = np.searchsorted(place, place + slack, "right")  # the first start that this passage does not cover
+    last = np.searchsorted(pair, pair, "right")
+    at = np.flatnonzero(np.diff(pair, prepend=-1))
+    kept = []
+    while len(at):  # all pairs take a step at once
+        kept.append(at)
+        ahead = following[at]
+        at = ahead[ahead < last[at]]
+    return np.sort(np.concatenate(kept)) if kept else np.zeros(0, np.int64)
+
+
 def _candidates(block, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, item and expected first word of passages that share seeds with an item."""
     at, hashes = window_hashes(block, SEED_WORDS)
@@ -124,9 +144,8 @@ def _candidates(block, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray
     order = np.lexsort((begin, item, row))
     row, item, begin = row[order], item[order], begin[order]
     slack = (items.start[item + 1] - items.start[item]) // 4 + 2
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > slack[1:])
-    return row[new], item[new], begin[new]
+    opens = _openings(row, item, begin, slack)
+    return row[opens], item[opens], begin[opens]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
