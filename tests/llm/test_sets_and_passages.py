@@ -90,6 +90,19 @@ def test_a_copy_behind_repeats_of_its_opening_is_found(spark):
     assert [(r.doc_id, r.score) for r in found] == [(1, 1.0)]
 
 
+def test_items_of_frequent_words_are_found(spark):
+    item = [f"often{k}" for k in range(37)]
+    short = ["often1", "often5", "often3"]
+    rows = [(i, " ".join(item if i % 3 == 0 else prose(300 + i, 50))) for i in range(90)]
+    rows += [(90, " ".join([*item[:9], "other", *item[10:]])), (91, " ".join([*prose(1, 9), *short]))]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {(i, 1) for i in range(0, 91, 3)} | {(91, 2)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == want
+    few = decontamination.find_leaks(docs.where("doc_id in (0, 1)"), benchmark).collect()
+    assert [(r.doc_id, r.item_id) for r in few] == [(0, 1)]
+
+
 @pytest.mark.parametrize("operator", [jaccard.near_duplicates, substrings.cut_repeats, substrings.drop_repeats])
 def test_empty_tables(no_docs, operator):
     assert operator(no_docs).count() == 0

@@ -1,7 +1,8 @@
 """Passages of benchmark items in training texts, copied word for word or edited.
 
 Seeds are runs of three words of an item that chance would hardly produce,
-judged by how often the corpus uses each word.  Where a text has a seed, the
+judged by how often the corpus uses each word; an item that has none gets
+longer ones.  Where a text has a seed, the
 passage around it is aligned with the item (Smith-Waterman), which allows for
 words that were changed, left out or put in.  Words are compared in lower case
 without ASCII signs.
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txfraud.llm.text import hashed_words, window_hashes
+from txfraud.llm.text import Words, hashed_words, window_hashes
 
 SEED_WORDS = 3
 MAX_CHANCE = 1e-7  # expected share of text positions at which a seed begins by chance
@@ -31,32 +32,31 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _BATCH = 512
 
 
+class Seeds(NamedTuple):
+    """Seeds of ``size`` words, in order of their hash."""
+
+    size: int
+    hash: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+
+
 class Items(NamedTuple):
-    """Benchmark items of one block; seeds are in order of their hash."""
+    """Benchmark items of one block."""
 
     ids: list
     start: np.ndarray  # per item, place of its first word in ``words``; one more entry closes the last
     words: np.ndarray
-    seed_hash: np.ndarray
-    seed_item: np.ndarray
-    seed_offset: np.ndarray
+    seeds: tuple[Seeds, ...] = ()
 
 
 def _pack(ids: list, texts: pa.Array) -> Items:
-    words, start, seeds = [], [0], []
+    words, start = [np.zeros(0, np.uint64)], [0]
     for block in hashed_words(texts, fold_case=True, bare=True):
         sizes = np.bincount(block.row, minlength=block.last - block.first)
-        first = np.concatenate([[0], np.cumsum(sizes)])
-        at, hashes = window_hashes(block, SEED_WORDS)
-        seeds.append((hashes, block.row[at] + block.first, at - first[block.row[at]]))
         words.append(block.hash)
-        start.extend((first[1:] + start[-1]).tolist())
-    if not words:
-        none = np.zeros(0, np.int64)
-        return Items([], np.zeros(1, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), none, none)
-    hashes, item, offset = (np.concatenate(c) for c in zip(*seeds))
-    order = np.argsort(hashes, kind="stable")
-    return Items(ids, np.array(start), np.concatenate(words), hashes[order], item[order], offset[order])
+        start.extend((np.cumsum(sizes) + start[-1]).tolist())
+    return Items(ids, np.array(start), np.concatenate(words))
 
 
 def _found(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,13 +86,30 @@ def _word_shares(docs: DataFrame, text: str, vocabulary: np.ndarray) -> np.ndarr
     return np.maximum(counts[:-1], 1) / max(counts[-1], 1)
 
 
-def _with_rare_seeds(items: Items, docs: DataFrame, text: str) -> Items:
+def _with_seeds(items: Items, docs: DataFrame, text: str) -> Items:
+    """The items with their rare runs of three words as seeds.
+
+    Where an item has none, its runs are lengthened word by word until one is
+    rare or is the whole item.
+    """
     vocabulary = np.unique(items.words)
-    share = _word_shares(docs, text, vocabulary)[np.searchsorted(vocabulary, items.words)]
-    first = items.start[items.seed_item] + items.seed_offset
-    chance = reduce(np.multiply, [share[first + k] for k in range(SEED_WORDS)]) if len(first) else first
-    rare = chance <= MAX_CHANCE
-    return items._replace(seed_hash=items.seed_hash[rare], seed_item=items.seed_item[rare], seed_offset=items.seed_offset[rare])
+    chance = np.log(_word_shares(docs, text, vocabulary))[np.searchsorted(vocabulary, items.words)]
+    length = np.diff(items.start)
+    owner = np.repeat(np.arange(len(length)), length)
+    seeds, size, left = [], SEED_WORDS, length >= SEED_WORDS
+    while left.any():
+        place = np.flatnonzero(left[owner])
+        at, hashes = window_hashes(Words(0, len(length), owner[place], items.words[place]), size)
+        sums = np.concatenate([[0.0], np.cumsum(chance[place])])
+        item = owner[place[at]]
+        keep = (sums[at + size] - sums[at] <= np.log(MAX_CHANCE)) | (length[item] == size)
+        at, hashes, item = at[keep], hashes[keep], item[keep]
+        if len(at):
+            order = np.argsort(hashes, kind="stable")
+            seeds.append(Seeds(size, hashes[order], item[order], (place[at] - items.start[item])[order]))
+            left[item] = False
+        size += 1
+    return items._replace(seeds=tuple(seeds))
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -135,12 +152,18 @@ def _openings(row: np.ndarray, item: np.ndarray, begin: np.ndarray, slack: np.nd
 
 def _candidates(block, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, item and expected first word of passages that share seeds with an item."""
-    at, hashes = window_hashes(block, SEED_WORDS)
-    hit, first = _found(hashes, items.seed_hash)
-    repeats = np.searchsorted(items.seed_hash, hashes[hit], "right") - first
-    place = np.repeat(first - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
-    word = np.repeat(at[hit], repeats)
-    row, item, begin = block.row[word], items.seed_item[place], word - items.seed_offset[place]
+    none = np.zeros(0, np.int64)
+    rows, which, begins = [none], [none], [none]
+    for seeds in items.seeds:
+        at, hashes = window_hashes(block, seeds.size)
+        hit, first = _found(hashes, seeds.hash)
+        repeats = np.searchsorted(seeds.hash, hashes[hit], "right") - first
+        place = np.repeat(first - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
+        word = np.repeat(at[hit], repeats)
+        rows.append(block.row[word])
+        which.append(seeds.item[place])
+        begins.append(word - seeds.offset[place])
+    row, item, begin = np.concatenate(rows), np.concatenate(which), np.concatenate(begins)
     order = np.lexsort((begin, item, row))
     row, item, begin = row[order], item[order], begin[order]
     slack = (items.start[item + 1] - items.start[item]) // 4 + 2
@@ -164,7 +187,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     key_type, item_type = docs.schema[key].dataType, benchmark.schema[item_key].dataType
     schema = spark.createDataFrame([], "score double").schema.add("key", key_type).add("item", item_type)
     found = [
-        source.mapInArrow(_search(_with_rare_seeds(items, source, "text"), min_score), schema)
+        source.mapInArrow(_search(_with_seeds(items, source, "text"), min_score), schema)
         for b in range(blocks)
         if (items := _block(asked.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == b))).ids
     ]
