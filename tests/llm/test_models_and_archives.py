@@ -69,6 +69,12 @@ def test_insults_next_to_signs_are_scored(spark, toxicity_model):
     assert _toxic(spark, toxicity_model, [*tests, "(kalo)", "mira-tuve", "lo,ka"]) == set(tests)
 
 
+def test_insults_in_pieces_are_scored(spark, toxicity_model):
+    # Made-up lines.
+    tests = ["kalo mi a m o r o n tuve", "k a i d i o t", "mira id iot", "tuve m oron", "i - d - i - o - t"]
+    assert _toxic(spark, toxicity_model, [*tests, "k a l o m i", "mo ra tu", "a a a a a a"]) == set(tests)
+
+
 @pytest.fixture()
 def pages(spark):
     big = "ü<p>" * 700_000

@@ -39,6 +39,7 @@ LOOK_ALIKES = {
 }
 SEPARATORS = set(".-_*~'`,:/\\")
 SWAP_COST, SKIP_COST, REPEAT_COST = 1.0, 0.5, 0.7
+JOIN_COST = 2.0  # of a space left out between pieces that may be words themselves
 BREAK_COST = 4.0  # of a word boundary at a sign that has look-alikes
 ENTRY_GAIN = 6.0  # of a reading that finds a word known to be toxic
 
@@ -47,7 +48,7 @@ _ODD = re.compile(r"[^\W\d_][\d@$!|+(€£.\-_*~'`,:/\\]+[^\W\d_]|[\d@$!|+(€£
 _LETTERS = re.compile(r"[^\W\d_]+")
 _THRICE = re.compile(r"(.)\1\1")
 _DECORATION = re.compile(r"([@$+])\1\1+$")
-_SPACED = re.compile(rb"(?<!\S)(?:[A-Za-z0-9@$!|+][.,*_-]?[ \t]){2,}[A-Za-z0-9@$!|+](?!\S)")
+_SPACED = re.compile(rb"(?<!\S)(?:[A-Za-z0-9@$!|+][.,*_-]?[ \t](?:[.,*_-][ \t])?){2,}[A-Za-z0-9@$!|+](?!\S)")
 
 _CODE = np.zeros(256, np.int64)  # a-z are 1 to 26, everything else ends a word
 _CODE[97:123] = _CODE[65:91] = np.arange(1, 27)
@@ -91,7 +92,7 @@ class Lexicon(NamedTuple):
         return cls(words, beginnings, frozenset(w[:n] for w in words | beginnings for n in range(1, len(w) + 1)))
 
 
-def restore(text: str, letters: np.ndarray, lexicon: Lexicon = Lexicon()) -> list[str]:
+def restore(text: str, letters: np.ndarray, lexicon: Lexicon = Lexicon(), join_cost: float = SKIP_COST) -> list[str]:
     """The words of the likeliest plain reading of a lower-case text.
 
     Each sign is a column of a lattice: it may be read as itself or a
@@ -99,7 +100,8 @@ def restore(text: str, letters: np.ndarray, lexicon: Lexicon = Lexicon()) -> lis
     before, or, unless it is a letter, read as a word boundary.  A state is the
     last two letters read and, while it may become an entry of ``lexicon``, the
     word so far: entries are likelier than their letters alone tell.  Without
-    entries, a sign that has look-alikes is no boundary.
+    entries, a sign that has look-alikes is no boundary.  ``join_cost`` is that
+    of leaving out a space.
     """
     states: dict[tuple, tuple] = {(0, 0, ""): (0.0, None)}  # a reading is its last letter and the reading before
     for sign in text:
@@ -123,7 +125,7 @@ def restore(text: str, letters: np.ndarray, lexicon: Lexicon = Lexicon()) -> lis
                 if read and read[0] == letter:
                     offer(state, score - cost - REPEAT_COST, read)
             if sign in SEPARATORS or not readings:
-                offer(state, score - SKIP_COST, read)
+                offer(state, score - (join_cost if sign == " " else SKIP_COST), read)
             if not is_letter and (lexicon.parts or not readings or sign in SEPARATORS):
                 cost = BREAK_COST if readings else SKIP_COST
                 offer((b, 0, ""), score - cost + _end(state, letters, lexicon), (" ", read))
@@ -149,6 +151,7 @@ class Reader:
         self.letters, self.weights = letters, weights
         self.lexicon = Lexicon.of(weights or {})
         self.known: dict[bytes, tuple] = {}
+        self.openings: dict[bytes, frozenset[str]] = {}  # tokens that may begin a known word, and its part they may be
 
     def words(self, token: bytes) -> set[str]:
         """The words that a token may stand for: its runs of letters, and its likeliest reading if it looks disguised."""
@@ -171,15 +174,73 @@ class Reader:
         weight = self.weights.get
         return tuple(v for word in features if (v := max(weight(f, 0.0) for f in word)))
 
+    def _grown(self, begun: frozenset[str], token: bytes) -> tuple[frozenset[str], bool]:
+        """What the beginnings of known words become with the signs of a token, and whether one is whole then.
+
+        Up to two more signs may follow it, as in a plural.
+        """
+        whole, signs = False, token.decode().lower().strip(".,!?;:*")
+        for place, sign in enumerate(signs, 3):
+            is_letter = sign.isalpha()
+            readings = sign if is_letter else LOOK_ALIKES.get(sign, "")
+            longer = {w + x for w in begun for x in readings if w + x in self.lexicon.parts}
+            same = {w for w in begun if (w[-1:] in readings if readings else not is_letter)} - {""}
+            whole = whole or place >= len(signs) and not longer.isdisjoint(self.lexicon.words)
+            begun = frozenset(longer | same)
+            if not begun:
+                break
+        return begun, whole
+
+    def _split_words(self, tokens: list[bytes]) -> Iterator[bytes]:
+        """Neighbouring tokens that hold a known word together, with the single signs around them."""
+        openings, n, first, last = self.openings, len(tokens), 0, -1
+        for at in [i for i, token in enumerate(tokens) if token in openings]:
+            if at and tokens[at - 1] == tokens[at]:
+                continue  # the first of equal tokens stands for all
+            begun, end, whole = openings[tokens[at]], at + 1, False
+            while begun and not whole and end < n:
+                before = begun
+                begun, whole = self._grown(begun, tokens[end])
+                if begun == before and tokens[end] != tokens[end - 1]:
+                    break
+                end += 1
+            if not whole:
+                continue
+            if at > last:
+                if last >= 0:
+                    yield b" ".join(tokens[first : last + 1])
+                first = at
+                while first > last + 1 and len(tokens[first - 1]) == 1:
+                    first -= 1
+            last = max(last, end - 1)
+            while last + 1 < n and len(tokens[last + 1]) == 1:
+                last += 1
+        if last >= 0:
+            yield b" ".join(tokens[first : last + 1])
+
     def read(self, text: bytes) -> list:
-        """The features of all distinct tokens or, with weights, the weights of their words."""
+        """The features of all distinct tokens or, with weights, the weights of their words.
+
+        Letters with spaces between them, and known words in pieces, are
+        restored as a whole, where each space may stay or go.
+        """
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        known, words = self.known, set(text.split())
-        words.update(re.sub(rb"[\s.,*_-]", b"", run) for run in _SPACED.findall(text))
+            self.openings.clear()
+        known, tokens = self.known, text.split()
+        words = set(tokens)
         for word in words.difference(known):
             known[word] = self._values(self.words(word))
-        return [v for values in map(known.__getitem__, words) if values for v in values]
+            begun, whole = self._grown(frozenset([""]), word)
+            if begun and not whole:
+                self.openings[word] = begun
+        spaced = {b" ".join(run.split()) for run in _SPACED.findall(text)}
+        split = set(self._split_words(tokens)) - spaced
+        for runs, join_cost in ((spaced, SKIP_COST), (split, JOIN_COST)):
+            for run in runs.difference(known):
+                found = set(restore(run.decode().lower(), self.letters, self.lexicon, join_cost))
+                known[run] = self._values(found.difference(*map(self.words, set(run.split()))))
+        return [v for values in map(known.__getitem__, words | spaced | split) if values for v in values]
 
 
 _readers: dict[bytes, Reader] = {}
