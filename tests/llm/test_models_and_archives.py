@@ -75,6 +75,12 @@ def test_insults_in_pieces_are_scored(spark, toxicity_model):
     assert _toxic(spark, toxicity_model, [*tests, "k a l o m i", "mo ra tu", "a a a a a a"]) == set(tests)
 
 
+def test_insults_of_any_length_are_restored(spark, toxicity_model):
+    # Made-up lines.
+    tests = ["m" + "o" * 90 + "ron", "i" + "-" * 50 + "diot", "-".join(c * 12 for c in "idiot"), "s" + ".c" * 40 + ".u.m"]
+    assert _toxic(spark, toxicity_model, [*tests, "k" + "a" * 90 + "lo", "x" * 5000]) == set(tests)
+
+
 @pytest.fixture()
 def pages(spark):
     big = "ü<p>" * 700_000

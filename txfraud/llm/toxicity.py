@@ -30,7 +30,6 @@ MIN_WEIGHT = 2.0
 STEMS = (4, 5)  # lengths of word beginnings that count besides whole words
 KEPT_WORDS = 400_000
 GROUP_BYTES = 1 << 20
-LONGEST = 40  # characters of a word that is worth restoring
 
 # Letters that a sign may stand for.
 LOOK_ALIKES = {
@@ -46,7 +45,7 @@ ENTRY_GAIN = 6.0  # of a reading that finds a word known to be toxic
 _ENDS = re.compile(r"^[^\w@$!|+(€£]+|[^\w@$+€£]+$")
 _ODD = re.compile(r"[^\W\d_][\d@$!|+(€£.\-_*~'`,:/\\]+[^\W\d_]|[\d@$!|+(€£][^\W\d_]|[^\W\d_][\d@$+€£]|(\w)\1\1")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_THRICE = re.compile(r"(.)\1\1")
+_THRICE = re.compile(r"(.)\1\1+")
 _DECORATION = re.compile(r"([@$+])\1\1+$")
 _SPACED = re.compile(rb"(?<!\S)(?:[A-Za-z0-9@$!|+][.,*_-]?[ \t](?:[.,*_-][ \t])?){2,}[A-Za-z0-9@$!|+](?!\S)")
 
@@ -157,13 +156,13 @@ class Reader:
         """The words that a token may stand for: its runs of letters, and its likeliest reading if it looks disguised."""
         text = token.decode().lower().strip(".,!?;:*#%&")
         if text.isalpha():
-            if not _THRICE.search(text) or len(text) > LONGEST:
+            if not _THRICE.search(text):
                 return {text}
-            return set(restore(text, self.letters, self.lexicon))
+            return set(restore(_THRICE.sub(r"\1\1", text), self.letters, self.lexicon))
         found = set(_LETTERS.findall(text))
         text = _DECORATION.sub("", _ENDS.sub("", text))
-        if len(text) <= LONGEST and (_ODD.search(text) or _THRICE.search(text)):
-            found.update(restore(text, self.letters, self.lexicon))
+        if _ODD.search(text) or _THRICE.search(text):
+            found.update(restore(_THRICE.sub(r"\1\1", text), self.letters, self.lexicon))
         return found
 
     def _values(self, words: set[str]) -> tuple:
