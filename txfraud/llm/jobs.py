@@ -10,13 +10,29 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txfraud.llm import bpe, decontamination, jaccard, language, quality_model, quality_rules, substrings, token_counts, toxicity, warc
+from txfraud.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language,
+    link_trust,
+    quality_model,
+    quality_rules,
+    substrings,
+    token_counts,
+    toxicity,
+    warc,
+    whitening,
+)
 from txfraud.llm.scratch import written
 from txfraud.session import work_path
 from txfraud.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
 
+# Sites known to be good or bad, by host (with its subdomains) and beginning of the path.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -117,3 +133,25 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Number of five-word shingles of every document and the smallest id of its near-duplicate class."""
     return jaccard.near_duplicates(read_table(spark, root, "documents"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its site or else by the sites linked with it."""
+    return link_trust.judge_pages(read_table(spark, root, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding, one row each."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", whitening.on_grid("embedding").alias("x"))
+    model = whitening.fit(vectors, "x", components=4)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    found = vectors.where("x is not null").select("vec_id", whitening.whiten("x", model).alias("found"))
+    return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
