@@ -17,29 +17,34 @@ from pyspark.sql import functions as F
 
 from txfraud.llm import bpe, decontamination, jaccard, quality_rules, substrings
 from txfraud.llm.jobs import word_tokenizer
-from txfraud.llm.scratch import written
+from txfraud.llm.scratch import small_batches, written
 from txfraud.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return quality_rules.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``n_chars`` is counted anew, as texts have become shorter."""
+    small_batches(spark)
     return substrings.drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` (four little-endian bytes a token)."""
+    small_batches(spark)
     encoded = docs.select("doc_id", bpe.encode("text", word_tokenizer()).alias("token_ids"))
     return encoded.select("doc_id", bpe.token_count("token_ids").alias("n_tokens"), "token_ids")
 

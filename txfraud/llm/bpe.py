@@ -18,7 +18,7 @@ import json
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from txfraud.llm.text import grouped
 
-KEPT_WORDS = 400_000
-GROUP_BYTES = 1 << 20  # texts are encoded in groups of about this size, so that new words are merged together
+KEPT_WORDS = 200_000
+GROUP_BYTES = 1 << 20
 SHORT_WORD = 64  # bytes of a part; longer parts keep their pairs in a heap
 
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -70,8 +70,7 @@ class WordPairEncoder:
         self.merged = np.array([ids[a + b] for a, b in merges], np.int64)
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_strings = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}  # ids of words and of their parts, which encode as words do
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 20 | right
@@ -107,9 +106,13 @@ class WordPairEncoder:
                 ranks[has, pair] = self._ranks(parts[has, pair], parts[has, pair + 1])
         yield row, parts
 
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.pair_ranks.tolist()))
+
     def _merge_long(self, part: list[int]) -> list[int]:
         """The same merges of one part with a heap of pairs, for time that grows with n log n."""
-        rank_of = dict(zip(self.pairs.tolist(), self.pair_ranks.tolist())).get
+        rank_of = self.rank_of_pair.get
         ids, after, before = list(part), [*range(1, len(part)), -1], list(range(-1, len(part) - 1))
         heap: list[tuple[int, int, int]] = []
 
@@ -131,15 +134,12 @@ class WordPairEncoder:
             offer(a)
         return [i for i in ids if i >= 0]
 
-    def _encode_parts(self, parts: set[str]) -> None:
-        by_length: dict[int, tuple[list[str], list[bytes]]] = defaultdict(lambda: ([], []))
+    def _encode_parts(self, parts: set[bytes]) -> None:
+        by_length: dict[int, list[bytes]] = defaultdict(list)
         for part in parts:
-            raw = part.encode()
-            names, bytes_ = by_length[len(raw)]
-            names.append(part)
-            bytes_.append(raw)
-        for length, (names, bytes_) in by_length.items():
-            signs = np.frombuffer(b"".join(bytes_), np.uint8).reshape(-1, length)
+            by_length[len(part)].append(part)
+        for length, names in by_length.items():
+            signs = np.frombuffer(b"".join(names), np.uint8).reshape(-1, length)
             symbols = self.inner[signs]
             symbols[:, -1] = self.final[signs[:, -1]]
             if length > SHORT_WORD:
@@ -148,7 +148,7 @@ class WordPairEncoder:
                 found = self._merge_short(symbols)
             for rows, ids in found:
                 packed = ids.astype("<u4").view(f"V{4 * ids.shape[1]}").ravel().tolist()
-                self.parts.update(zip([names[r] for r in rows.tolist()], packed))
+                self.known.update(zip([names[r] for r in rows.tolist()], packed))
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode words that contain no special string, all at once."""
@@ -157,12 +157,13 @@ class WordPairEncoder:
         # Lower-casing goes letter by letter: a sigma at a word's end is an ordinary sigma.
         text = unicodedata.normalize("NFC", b" ".join(words).decode()).replace("Σ", "σ").lower()
         split = [
-            (w,) if w.isalpha() else (w[:-1], w[-1]) if w[-1:] in (".", ",") and w[:-1].isalpha() else _PARTS.findall(w)
+            (w.encode(),) if w.isalpha() else (w[:-1].encode(), w[-1].encode())
+            if w[-1:] in (".", ",") and w[:-1].isalpha() else [part.encode() for part in _PARTS.findall(w)]
             for w in text.split(" ")
         ]
-        known = self.parts
+        known = self.known
         self._encode_parts(set(chain.from_iterable(split)).difference(known))
-        self.known.update(zip(words, [known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for p in split]))
+        known.update(zip(words, [known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for p in split]))
 
     def _encode_special(self, word: bytes) -> bytes:
         out = []
@@ -179,7 +180,6 @@ class WordPairEncoder:
         known = self.known
         if len(known) > KEPT_WORDS:
             known.clear()
-            self.parts.clear()
         split = [text.split() for text in texts]
         new = set().union(*split).difference(known)
         special = [w for w in new if b"<" in w and self.special and self.special_strings.search(w.decode())]
@@ -214,7 +214,8 @@ def encode(text: str | Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        return pa.array((x for group in grouped(texts, GROUP_BYTES) for x in encoder.encode(group)), pa.binary())
+        found = [pa.array(encoder.encode(group), pa.binary()) for group in grouped(texts, GROUP_BYTES)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
 
     return ids(text)
 

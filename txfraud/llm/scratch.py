@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from txfraud.session import work_path
 
+TEXTS_A_BATCH = 1000
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -26,3 +27,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on, tables go to Python workers ``TEXTS_A_BATCH`` rows at a time.
+
+    Texts are long: Spark's default of 10,000 rows would hold tens of megabytes
+    several times over in every worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_A_BATCH))
