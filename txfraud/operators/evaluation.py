@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfraud.functions.columns import utc_date
-from txfraud.operators.ranking import bucketize, sum_before
+from txfraud.operators.ranking import bucket_of, bucketize, range_bounds, sum_before
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -34,19 +34,19 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
     at quantiles of the distinct scores keeps buckets balanced however the
     scores are distributed.
     """
-    probs = [i / buckets for i in range(1, buckets)]
     key = F.col(score).cast("double")
-    # Bucket edges only need to balance the buckets, not to be exact.
-    q = F.percentile_approx(key, probs, max(1000, 10 * buckets)).alias("_bounds")
+    accuracy = max(1000, 10 * buckets)  # the bounds only need to balance the buckets, not to be exact
     if by:
         # One row per group with a fixed-size array; AQE broadcasts it when
         # its measured size is small and shuffles otherwise.
-        bounds = per_score.groupBy(*[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)]).agg(q)
+        bounds = per_score.groupBy(*[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)]).agg(
+            range_bounds(key, buckets, accuracy).alias("_bounds")
+        )
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_by_{i}")) for i, c in enumerate(by)])
         return per_score.join(bounds, same).select(
-            per_score["*"], F.size(F.filter(F.col("_bounds"), lambda b: b < key)).alias("_bucket")
+            per_score["*"], bucket_of(key, F.col("_bounds")).alias("_bucket")
         )
-    row = per_score.agg(q).first()
+    row = per_score.agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)], accuracy)).first()
     edges = sorted(set(row[0])) if row and row[0] else []
     return bucketize(per_score, key, edges, "_bucket")
 

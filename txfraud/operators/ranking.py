@@ -13,9 +13,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_of(value: Column, bounds: Column) -> Column:
-    """Number of boundaries strictly below ``value``: equal values share a bucket."""
-    return F.size(F.filter(bounds, lambda b: b < value))
+BLOCK = 16  # bounds per block of a two-step search
+
+
+def range_bounds(value: Column, buckets: int, accuracy: int) -> Column:
+    """Aggregate: bounds that cut ``value`` into ranges of about equal size, for :func:`bucket_of`.
+
+    Sorted, in blocks of ``BLOCK``: ``ends`` holds the last bound of every full block.
+    """
+    bounds = F.percentile_approx(value, [i / buckets for i in range(1, buckets)], accuracy)
+    ends = F.filter(bounds, lambda b, i: (i + 1) % BLOCK == 0)
+    return F.struct(bounds.alias("all"), ends.alias("ends"))
+
+
+def bucket_of(value: Column, bounds: Column) -> Column:
+    """Number of bounds strictly below ``value``: equal values share a bucket.
+
+    The block is found first and then the place inside it, so a row is compared
+    with few bounds even if there are many.
+    """
+    blocks = F.size(F.filter(bounds["ends"], lambda b: b < value))
+    inside = F.slice(bounds["all"], blocks * BLOCK + 1, F.lit(BLOCK))
+    return blocks * BLOCK + F.size(F.filter(inside, lambda b: b < value))
 
 
 def bucketize(df: DataFrame, value: Column, edges: list[float], out: str) -> DataFrame:
@@ -45,21 +64,16 @@ def sum_before(df: DataFrame, by: list[str], order: str, values: list[str], buck
     if descending:
         key = -key
     d = df.withColumn("_key", key)
-    probs = [i / buckets for i in range(1, buckets)]
-    q = F.percentile_approx("_key", probs, 10000).alias("_bounds")
     if by:
-        bounds = d.groupBy(*by).agg(q)
-        d = d.join(bounds, by, "left")
-        b = _bucket_of(F.col("_key"), F.col("_bounds"))
+        bounds = d.groupBy(*by).agg(range_bounds(F.col("_key"), buckets, 10000).alias("_bounds"))
+        d = d.join(bounds, by, "left").withColumn("_bucket", bucket_of(F.col("_key"), F.col("_bounds"))).drop("_bounds")
+        # Without this exchange the join would leave each group in one task.
+        d = d.repartition(*by, "_bucket")
     else:
-        row = d.agg(q).first()
+        probs = [i / buckets for i in range(1, buckets)]
+        row = d.agg(F.percentile_approx("_key", probs, 10000)).first()
         edges = [] if row is None or row[0] is None else sorted(set(row[0]))
         d = bucketize(d, F.col("_key"), edges, "_bucket")
-        b = None
-    if b is not None:
-        d = d.withColumn("_bucket", b)
-    if "_bounds" in d.columns:
-        d = d.drop("_bounds")
 
     totals = d.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     lower = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
