@@ -91,6 +91,21 @@ def sum_before(df: DataFrame, by: list[str], order: str, values: list[str], buck
     return out.drop("_key", "_bucket", *[f"_o_{v}" for v in values])
 
 
+def top_share(df: DataFrame, by: str, order: str, key: str, one_in: int) -> DataFrame:
+    """Of each group's n rows, the floor(n / ``one_in``) highest by ``order``, with their ``rank`` from 1.
+
+    Ties go to the smaller ``key``.  Values are counted first; their running
+    totals tell which can be among the highest, and only rows with such values
+    are ranked, each value by itself.  ``df`` is read several times.
+    """
+    counts = df.groupBy(by, order).agg(F.count(F.lit(1)).alias("_n"))
+    allowed = df.groupBy(by).agg(F.floor(F.count(F.lit(1)) / one_in).alias("_allowed"))
+    high = sum_before(counts, [by], order, ["_n"], descending=True).join(allowed, by).where("_n_before < _allowed")
+    among = F.row_number().over(Window.partitionBy(by, order).orderBy(key))
+    ranked = df.join(high.drop("_n"), [by, order]).withColumn("rank", (F.col("_n_before") + among).cast("int"))
+    return ranked.where(F.col("rank") <= F.col("_allowed")).drop("_n_before", "_allowed")
+
+
 def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int, spread: int = 16,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered 1..k.

@@ -50,6 +50,21 @@ def throughput_summary(batch_log: DataFrame) -> DataFrame:
     )
 
 
+def backlog_by_hour(batch_log: DataFrame) -> DataFrame:
+    """Rows published and scored per UTC hour, and how far scoring is behind at its end.
+
+    The running total is over hours, of which there are few however many
+    batches ran.  Batches of other stages do not count.
+    """
+    b = unique_batches(batch_log).filter(F.col("stage").isin("publish", "score"))
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("started_at") / 3_600_000_000) * 3600)
+    rows = {f"{done}_rows": F.when(F.col("stage") == stage, F.col("rows")).otherwise(0)
+            for stage, done in (("publish", "published"), ("score", "scored"))}
+    hours = b.groupBy(hour.alias("hour")).agg(*[F.sum(v).alias(n) for n, v in rows.items()])
+    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hours.withColumn("backlog_rows", F.sum(F.col("published_rows") - F.col("scored_rows")).over(so_far))
+
+
 def counter_deltas(counters: DataFrame) -> DataFrame:
     """Per-sample increase of cumulative counters, one row per sample after the first.
 

@@ -45,6 +45,22 @@ def throughput_summary(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.throughput_summary(_table(spark, root, "batch_log"))
 
 
+# Hourly published and scored rows with the running difference.
+SCORING_BACKLOG_SQL = f"""
+WITH h AS (
+  SELECT to_timestamp((epoch_us(started_at) // 3600000000) * 3600) AS hour,
+         coalesce(sum(rows) FILTER (WHERE stage = 'publish'), 0)::BIGINT AS published_rows,
+         coalesce(sum(rows) FILTER (WHERE stage = 'score'), 0)::BIGINT AS scored_rows
+  FROM {_BATCHES} WHERE stage IN ('publish', 'score') GROUP BY 1)
+SELECT *, (sum(published_rows - scored_rows) OVER (ORDER BY hour))::BIGINT AS backlog_rows FROM h
+"""
+
+
+def scoring_backlog_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rows published but not yet scored at the end of each hour."""
+    return telemetry.backlog_by_hour(_table(spark, root, "batch_log"))
+
+
 _DELTAS = """
 WITH c AS (SELECT DISTINCT namespace, pod, container, ts, value FROM cpu_counters
            WHERE isfinite(value) OR isinf(value)),
