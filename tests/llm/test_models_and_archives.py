@@ -106,5 +106,11 @@ def test_archives_give_back_every_payload(spark, pages, scratch):
     assert sum(c.record_id == "9" for c in chunks) > 2
 
 
+def test_archives_keep_the_scheme_of_their_store(pages, scratch):
+    archives = warc.write_archives(warc.with_revisits(pages), f"file://{scratch}/store/")
+    assert all(r.path.startswith(f"file://{scratch}/store/") for r in archives.collect())
+    assert warc.read_archives(archives, with_data=False).where("last").count() == pages.count()
+
+
 def test_no_pages(pages, scratch):
     assert warc.read_archives(warc.write_archives(warc.with_revisits(pages.limit(0)), f"{scratch}/w")).count() == 0

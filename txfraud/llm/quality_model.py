@@ -113,12 +113,20 @@ def fit(measured: DataFrame, labels: DataFrame, key: str = "doc_id", label: str
     """Fit on ``measured`` (``key``, ``figures``) and the labels of some of its rows.
 
     Labels give the trusted good texts and, by their share of good ones, the
-    class prior.  At most ``rows`` good and ``rows`` unlabelled texts are used,
-    chosen by a hash of ``key``.  Without a good text every score is the prior.
+    class prior.  About ``rows`` good and ``rows`` unlabelled texts are used, all
+    if there are fewer: those whose hash of ``key`` lies below a threshold, so
+    no more reach the driver however many there are.  Without a good text every
+    score is the prior.
     """
     shares = labels.agg(F.avg(F.col(label).cast("double")).alias("good")).first()
     prior = min(max(shares["good"] if shares["good"] is not None else 0.5, 0.01), 0.99)
-    take = lambda df: np.array([r[0] for r in df.orderBy(F.xxhash64(key), key).limit(rows).select("figures").collect()], float)
+
+    def take(df: DataFrame) -> np.ndarray:
+        n = df.count()
+        if n > rows:
+            df = df.where(F.xxhash64(key) < F.lit(int(2**64 * (rows / n)) - 2**63))
+        return np.array(sorted(r[0] for r in df.select("figures").collect()), float)
+
     good = take(measured.join(labels.where(F.col(label) == 1).select(key), key, "left_semi"))
     unlabelled = take(measured)
     if not len(good):

@@ -99,8 +99,8 @@ def write_archives(records: DataFrame, folder: str, key: str = "page_id", uri: s
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        path, n = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
-        with store.open_output_stream(path, compression=None) as out:
+        name, n = f"{uuid.uuid4().hex}.warc.gz", 0
+        with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
                 ids, uris, targets = (batch.column(c).to_pylist() for c in ("key", "uri", "refers_to"))
                 for record_id, target, refers_to, value in zip(ids, uris, targets, utf8(batch.column("payload"))):
@@ -115,7 +115,8 @@ def write_archives(records: DataFrame, folder: str, key: str = "page_id", uri: s
                         out.write(member.compress(piece))
                     out.write(member.flush())
                     n += 1
-        yield pa.RecordBatch.from_pydict({"path": [path], "n_records": pa.array([n], pa.int64())})
+        # Arrow's own path lacks the scheme, without which readers would look on their local disk.
+        yield pa.RecordBatch.from_pydict({"path": [f"{folder.rstrip('/')}/{name}"], "n_records": pa.array([n], pa.int64())})
 
     rows = records.select(
         F.col(key).cast("string").alias("key"),
