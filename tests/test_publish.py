@@ -39,6 +39,17 @@ def test_chunks_and_log(spark, small_root, scratch):
     assert {r.stage for r in log.collect()} == {"publish"}
 
 
+def test_chunks_of_several_batches_sent_side_by_side(spark, small_root, scratch):
+    lines = to_wire_lines(transactions(spark, small_root))
+    out = publish_lines(spark, lines.coalesce(1), f"{scratch}/t", chunk_rows=500, batch_log=f"{scratch}/log", at_once=3)
+    log = spark.read.parquet(f"{scratch}/log").orderBy("batch_id").collect()
+    assert [r.batch_id for r in log] == list(range(out["chunks"])) and out["chunks"] > 3
+    for r in log:
+        assert spark.read.text(f"{scratch}/t/chunk={r.batch_id}").count() == r.rows
+    assert spark.read.text(f"{scratch}/t/chunk=*").exceptAll(lines.select("value")).isEmpty()
+    assert out["rows"] == lines.count()
+
+
 def test_query_returns_one_line_per_row(spark, small_root, scratch):
     out = publish_transaction_lines(spark, small_root, target=f"{scratch}/p")
     assert out.count() == transactions(spark, small_root).count()

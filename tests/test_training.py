@@ -58,7 +58,11 @@ def test_holdout_counts(spark, root):
     r = jobs.holdout_evaluation(spark, root).first()
     assert r.tp + r.fp + r.fn + r.tn == r.test_rows
     assert r.tp + r.fn == r.fraud_rows
-    assert 0.0 <= r.roc_auc <= 1.0
+    train, test = jobs._sides(spark, root)
+    scored = model.score(model.fit(train), test).select("tx_fraud", "probability").toPandas()
+    p, y = scored.probability.to_numpy(), scored.tx_fraud.to_numpy()
+    wins = (p[y == 1][:, None] > p[y == 0]) + 0.5 * (p[y == 1][:, None] == p[y == 0])
+    assert r.roc_auc == pytest.approx(wins.mean(), abs=1e-9)
 
 
 def test_tuning_reports_grid_and_single_winner(spark, root):

@@ -126,16 +126,19 @@ def scorable(df: DataFrame, model: PipelineModel | None = None, numeric: list[st
 
 def holdout_report(scored: DataFrame, label: str = LABEL) -> DataFrame:
     """Test rows, frauds, exact ROC AUC of the probability, and confusion at 0.5."""
-    auc = roc_auc(scored, "probability", label).first()
-    counts = scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(F.col(label) == 1).alias("fraud_rows"),
-        *confusion(F.col("probability") > 0.5, label),
-    )
-    return counts.select(
-        "test_rows", "fraud_rows",
-        F.lit(None if auc is None else auc.roc_auc).cast("double").alias("roc_auc"),
-        "tp", "fp", "fn", "tn",
+    scored = scored.select(label, "probability").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        auc = roc_auc(scored, "probability", label).first()
+        counts = scored.agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.count_if(F.col(label) == 1).alias("fraud_rows"),
+            *confusion(F.col("probability") > 0.5, label),
+        ).first()
+    finally:
+        scored.unpersist()
+    row = (counts["test_rows"], counts["fraud_rows"], None if auc is None else auc.roc_auc, *counts[2:])
+    return scored.sparkSession.createDataFrame(
+        [row], "test_rows bigint, fraud_rows bigint, roc_auc double, tp bigint, fp bigint, fn bigint, tn bigint"
     )
 
 

@@ -10,6 +10,7 @@ the same float.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,12 +54,13 @@ def _send(chunk: DataFrame, target: str | None, fmt: str, options: dict[str, str
 
 def publish_lines(spark: SparkSession, lines: DataFrame, target: str | None = None, fmt: str = "text",
                   options: dict[str, str] | None = None, chunk_rows: int = CHUNK_ROWS,
-                  batch_log: str | None = None, staging: str | None = None) -> dict:
+                  batch_log: str | None = None, staging: str | None = None, at_once: int | None = None) -> dict:
     """Publish one unkeyed record per line, chunk by chunk, logging each chunk.
 
     The lines are first written as staging files of at most ``chunk_rows``
     lines each (``maxRecordsPerFile``, no shuffle; the last chunk partial).
-    A file stream then takes one staging file per micro-batch and sends it:
+    A file stream then takes ``at_once`` staging files per micro-batch, by
+    default as many as tasks can run, and sends them side by side, each as a chunk:
     ``fmt="text"`` writes it to ``<target>/chunk=<n>``, ``fmt="kafka"`` sends
     each line as a message ``value`` with the producer ``options``
     (``kafka.bootstrap.servers``, ``topic``, security settings).  Rows and
@@ -80,20 +82,26 @@ def publish_lines(spark: SparkSession, lines: DataFrame, target: str | None = No
     )
     log: list[tuple] = []
 
-    def send(chunk: DataFrame, chunk_id: int) -> None:
-        t0, at = time.time(), datetime.now(timezone.utc)
-        chunk = chunk.persist()
-        try:
-            rows = chunk.count()
-            _send(chunk, target, fmt, options, chunk_id)
-        finally:
-            chunk.unpersist()
-        log.append((chunk_id, "publish", at, rows, time.time() - t0))
+    at_once = at_once or spark.sparkContext.defaultParallelism
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        # Sorted names give a replayed batch the same chunk numbers.
+        files = sorted(map(tuple, batch.groupBy("file").count().collect()))
+
+        def send_chunk(place: int) -> tuple:
+            t0, at, (file, rows) = time.time(), datetime.now(timezone.utc), files[place]
+            chunk_id = batch_id * at_once + place
+            _send(spark.read.schema("value string").parquet(file), target, fmt, options, chunk_id)
+            return chunk_id, "publish", at, rows, time.time() - t0
+
+        with ThreadPoolExecutor(max_workers=at_once) as pool:
+            log.extend(pool.map(send_chunk, range(len(files))))
 
     stream = (
         spark.readStream.schema("value string")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", at_once)
         .parquet(f"{staging}/lines")
+        .select("value", F.col("_metadata.file_path").alias("file"))
     )
     run_available(stream, send, f"{staging}/checkpoint")
     if batch_log and log:
