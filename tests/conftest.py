@@ -116,6 +116,10 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key: list[
 
 
 def assert_matches_sql(df, sql: str, root: str, key: list[str] | None = None, tol=1e-9):
-    actual = df.toPandas()
-    expected = duckdb_frame(sql, root)
-    assert_frames_match(actual, expected, key, tol)
+    """Compare with the rows of ``sql``; a flag per float column tells NaN from null, which pandas does not."""
+    from pyspark.sql import functions as F
+
+    floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    actual = df.withColumns({f"{c} is NaN": F.coalesce(F.isnan(c), F.lit(False)) for c in floats}).toPandas()
+    flags = "".join(f', coalesce(isnan("{c}"::DOUBLE), false) AS "{c} is NaN"' for c in floats)
+    assert_frames_match(actual, duckdb_frame(f"SELECT *{flags} FROM ({sql})", root), key, tol)
