@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
 from txfraud.llm import language, quality_model, toxicity, warc
+from txfraud.llm.samples import sample_groups
 
 
 def test_languages_of_unseen_texts(spark, no_docs):
@@ -81,6 +82,29 @@ def test_insults_of_any_length_are_restored(spark, toxicity_model):
     assert _toxic(spark, toxicity_model, [*tests, "k" + "a" * 90 + "lo", "x" * 5000]) == set(tests)
 
 
+def test_insults_with_doubled_letters_are_restored(spark, toxicity_model):
+    # Made-up lines.
+    tests = ["iddiot", "kalo moorron", "sccum", "mira idiott tuve"]
+    assert _toxic(spark, toxicity_model, [*tests, "kallo", "mirra tuvve", "iddo"]) == set(tests)
+
+
+def test_short_insults_and_harmless_words_with_doubled_letters(spark):
+    # Made-up words: "zog" and "lopar" stand for insults, "loppar" is harmless.
+    extra = {0: ["zog"], 1: ["loppar"], 2: ["lopar"], 3: []}
+    rows = [(i, " ".join([*prose(i, 30), *extra[i % 4]]), int(i % 2 == 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(df, df.select("doc_id", "toxic"))
+    tests = ["you zog", "z0g", "zzog", "kalo lopar", "loparr"]
+    assert _toxic(spark, model, [*tests, "you", "kalo loppar", "zo ka"]) == set(tests)
+
+
+def test_samples_stay_bounded(spark):
+    df = spark.range(40_000).select("id", F.when(F.col("id") < 300, "few").when(F.col("id") < 39_000, "many").alias("kind"))
+    sizes = {r["kind"]: r["count"] for r in sample_groups(df, "kind", "id", 1000).groupBy("kind").count().collect()}
+    assert sizes["few"] == 300 and 850 < sizes["many"] < 1150 and len(sizes) == 2
+    assert sample_groups(df.limit(0), "kind", "id", 10).count() == 0
+
+
 @pytest.fixture()
 def pages(spark):
     big = "ü<p>" * 700_000

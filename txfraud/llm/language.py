@@ -14,9 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txfraud.llm.samples import sample_groups
 from txfraud.llm.text import utf8
 
 DIMENSIONS = 1 << 14  # n-grams are hashed to so many places
@@ -58,7 +59,7 @@ class LanguageModel(NamedTuple):
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
         rows: int = TRAIN_ROWS, landmarks: int = LANDMARKS) -> LanguageModel:
-    """Fit on at most ``rows`` texts per language, chosen by a hash of ``key``.
+    """Fit on about ``rows`` texts per language, chosen by a hash of ``key``.
 
     Rows without a text or language are left out.  What reaches the driver is
     one bit per place for each chosen text, whatever its length.  Without any
@@ -66,20 +67,11 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
     """
     known = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
     known = known.where(F.col("text").isNotNull() & F.col("language").isNotNull())
-    order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
-    chosen = (
-        known.select("key", "language")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= rows)
-        .select(F.col("key").alias("chosen"))
-        .distinct()
-    )
-
     def bits(texts: pa.Array) -> pa.Array:
         return pa.array((np.packbits(presence([t.as_py()])[0] > 0).tobytes() for t in utf8(texts)), pa.binary())
 
     sample = (
-        known.join(chosen, F.col("key") == F.col("chosen"))
+        sample_groups(known, "language", "key", rows)
         .select("language", F.arrow_udf(bits, "binary")("text").alias("bits"))
         .toPandas()
         .sort_values(["language", "bits"], ignore_index=True)

@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txfraud.llm.samples import sample_groups
 from txfraud.llm.text import grouped, utf8
 
 TRAIN_ROWS = 6_000  # labelled texts of each class that the word weights are learnt from
 MIN_TEXTS = 5  # toxic texts that a word or word beginning must occur in to count,
 MIN_SHARE = 0.005  # and the least share of them
 MIN_WEIGHT = 2.0
+SHORTEST = 3  # letters of a word that counts; single letters and pairs are mostly pieces of split words
 STEMS = (4, 5)  # lengths of word beginnings that count besides whole words
 KEPT_WORDS = 400_000
 GROUP_BYTES = 1 << 20
@@ -46,6 +48,7 @@ _ENDS = re.compile(r"^[^\w@$!|+(€£]+|[^\w@$+€£]+$")
 _ODD = re.compile(r"[^\W\d_][\d@$!|+(€£.\-_*~'`,:/\\]+[^\W\d_]|[\d@$!|+(€£][^\W\d_]|[^\W\d_][\d@$+€£]|(\w)\1\1")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _THRICE = re.compile(r"(.)\1\1+")
+_REPEATED = re.compile(r"(.)\1+")
 _DECORATION = re.compile(r"([@$+])\1\1+$")
 _SPACED = re.compile(rb"(?<!\S)(?:[A-Za-z0-9@$!|+][.,*_-]?[ \t](?:[.,*_-][ \t])?){2,}[A-Za-z0-9@$!|+](?!\S)")
 
@@ -83,12 +86,15 @@ class Lexicon(NamedTuple):
     words: frozenset[str] = frozenset()
     beginnings: frozenset[str] = frozenset()
     parts: frozenset[str] = frozenset()  # every beginning of an entry, and the entries
+    single: tuple[str, ...] = ()  # the entries without repeated letters; whole words end in a full stop
 
     @classmethod
     def of(cls, weights: dict[str, float]) -> Lexicon:
-        words = frozenset(f[:-1] for f in weights if f.endswith("."))
-        beginnings = frozenset(f for f in weights if not f.endswith("."))
-        return cls(words, beginnings, frozenset(w[:n] for w in words | beginnings for n in range(1, len(w) + 1)))
+        toxic = [f for f, weight in weights.items() if weight > 0]
+        words = frozenset(f[:-1] for f in toxic if f.endswith("."))
+        beginnings = frozenset(f for f in toxic if not f.endswith("."))
+        parts = frozenset(w[:n] for w in words | beginnings for n in range(1, len(w) + 1))
+        return cls(words, beginnings, parts, tuple(sorted({_REPEATED.sub(r"\1", f) for f in toxic})))
 
 
 def restore(text: str, letters: np.ndarray, lexicon: Lexicon = Lexicon(), join_cost: float = SKIP_COST) -> list[str]:
@@ -157,7 +163,7 @@ class Reader:
         text = token.decode().lower().strip(".,!?;:*#%&")
         if text.isalpha():
             if not _THRICE.search(text):
-                return {text}
+                return {text, *restore(text, self.letters, self.lexicon)} if self._may_hide_entry(text) else {text}
             return set(restore(_THRICE.sub(r"\1\1", text), self.letters, self.lexicon))
         found = set(_LETTERS.findall(text))
         text = _DECORATION.sub("", _ENDS.sub("", text))
@@ -165,9 +171,14 @@ class Reader:
             found.update(restore(_THRICE.sub(r"\1\1", text), self.letters, self.lexicon))
         return found
 
+    def _may_hide_entry(self, word: str) -> bool:
+        """Whether an unknown word would be an entry of the lexicon with fewer repetitions of its letters."""
+        single = _REPEATED.sub(r"\1", word) + "."
+        return len(single) <= len(word) and single.startswith(self.lexicon.single) and word + "." not in self.weights
+
     def _values(self, words: set[str]) -> tuple:
         """All features of the words or, with weights, the weight of each word that has one."""
-        features = [(w + ".", w[: STEMS[0]], w[: STEMS[1]]) for w in words if len(w) >= STEMS[0]]
+        features = [(w + ".", *(w[:n] for n in STEMS if len(w) >= n)) for w in words if len(w) >= SHORTEST]
         if self.weights is None:
             return tuple(f for word in features for f in word)
         weight = self.weights.get
@@ -256,7 +267,7 @@ def _reader(letters: np.ndarray, weights: dict[str, float] | None) -> Reader:
 
 class ToxicityModel(NamedTuple):
     letters: np.ndarray
-    weights: dict[str, float]  # of words, which end in a full stop, and of word beginnings
+    weights: dict[str, float]  # of words, which end in a full stop, and of word beginnings; see ``fit`` for those of 0
     slope: np.ndarray  # for the constant, the largest weight and the logarithm of the sum
 
 
@@ -273,15 +284,16 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Learn the letter model from all ``docs`` and word weights from labelled ones.
 
-    ``labels`` has ``key`` and ``label`` (0 or 1) of rows to learn from.  At most
+    ``labels`` has ``key`` and ``label`` (0 or 1) of rows to learn from.  About
     ``rows`` texts of each class are used, chosen by a hash of ``key``; equal
-    texts count once.  Without toxic examples every score is low.
+    texts count once.  Harmless words that differ from toxic ones only by
+    repeated letters are kept with weight 0, so they are never taken for a
+    disguise.  Without toxic examples every score is low.
     """
     letters = letter_model(docs, text)
     ids = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic")).distinct()
-    take = lambda value: ids.where(F.col("toxic") == value).orderBy(F.xxhash64("id"), "id").limit(rows)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sample = texts.join(take(1).union(take(0)), "id").select("toxic", "text")
+    sample = texts.join(sample_groups(ids, "toxic", "id", rows), "id").select("toxic", "text")
     sample = sample.where("text is not null").dropDuplicates(["text", "toxic"]).cache()
 
     def features(texts: pa.Array) -> pa.Array:
@@ -298,6 +310,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     weight = share(F.col("bad"), size.get(1, 0)) - share(F.col("n") - F.col("bad"), size.get(0, 0))
     strong = counts.where(F.col("bad") >= max(MIN_TEXTS, MIN_SHARE * size.get(1, 0))).select("feature", weight.alias("w")).where(F.col("w") >= MIN_WEIGHT)
     weights = {r["feature"]: round(r["w"], 6) for r in strong.collect()}
+    if weights:
+        entries = "|".join(map(re.escape, Lexicon.of(weights).single))
+        alike = F.regexp_replace("feature", r"(.)\1+", "$1").rlike(f"^(?:{entries})") & F.col("feature").rlike(r"(.)\1.*\.$")
+        harmless = counts.where(alike & (2 * F.col("bad") < F.col("n"))).select("feature")
+        weights = dict.fromkeys((r["feature"] for r in harmless.collect()), 0.0) | weights
     seen = sample.select("toxic", _evidence("text", letters, weights).alias("x")).toPandas()
     sample.unpersist()
     x = np.column_stack([np.ones(len(seen)), np.array(seen["x"].tolist(), float).reshape(-1, 2)])
