@@ -5,10 +5,12 @@ from __future__ import annotations
 import string
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import prose
 from txfraud.llm import decontamination, jaccard, substrings
+from txfraud.llm.scratch import written
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -39,6 +41,25 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert len(set(label.values())) < len(sets) - 8
 
 
+@pytest.mark.parametrize("n", [100, 200])
+def test_pages_of_one_template_are_not_all_paired(spark, monkeypatch, n):
+    """Also when frequencies counted in slots tell nothing, as in a very large corpus."""
+    tables = {}
+
+    def noted(df, name):
+        tables[name] = written(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(jaccard, "written", noted)
+    monkeypatch.setattr(jaccard, "_frequency_ranks", lambda *_: np.zeros(1 << jaccard.SLOT_BITS, np.int8))
+    template = prose(400, 120)
+    rows = [(i, " ".join([*template, *(f"own{i}x{k}" for k in range(80))])) for i in range(n)]
+    near = [(1000 + i, rows[i][1] + " end") for i in range(0, n, 10)]  # each links with one page only
+    found = jaccard.near_duplicates(spark.createDataFrame(rows + near, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows + near}
+    assert tables["open_candidates"].count() <= n and not tables["crowded_tokens"].isEmpty()
+
+
 def test_one_document_of_a_class_stays(docs, texts):
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

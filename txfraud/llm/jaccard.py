@@ -15,6 +15,10 @@ listed.  Equal sets count as one.  Every set is first compared with the most
 central set among those it shares n-grams with, which joins nearly all of a
 class.  Then every set is compared with its likeliest partner in another class.
 Only pairs from classes that are still apart remain, and all of them are compared.
+
+Documents of one template share n-grams without linking.  Where such an n-gram
+would pair very many sets, these sets are ordered anew by exact frequencies, so
+that the template's n-grams come last and pair nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfraud.llm.scratch import written
@@ -34,6 +38,8 @@ MIN_PERCENT = 75
 SLOT_BITS = 22  # frequencies are counted for 2**22 groups of n-grams
 BLOCK_SLOTS = 1 << 14  # that many counts travel in one row
 FRAGMENTS = 4  # equal parts of the order, besides one for frequent n-grams
+CROWD = 32  # partners that an n-gram may give each of its sets before they are ordered anew
+SALTS = 16  # tasks that the documents of one class are dealt over
 _ROW = np.uint64(0xA24BAED4963EE407)
 
 
@@ -170,6 +176,30 @@ def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, ranks: np.nda
     return total.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
+def _crowded(open_: DataFrame) -> DataFrame:
+    """The n-grams of ``open_`` that give their sets more than ``CROWD`` partners of other classes on average."""
+    by_class = open_.groupBy("token", "label").agg(F.count("*").alias("n"))
+    sums = by_class.groupBy("token").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    return sums.where(F.col("n") * F.col("n") - F.col("within") > 2 * CROWD * F.col("n")).select("token")
+
+
+def _rarest_first(sets: DataFrame, docs: DataFrame, texts: DataFrame, ranks: np.ndarray, size: int, percent: int) -> DataFrame:
+    """New prefixes of ``sets`` (``signature``, ``n``, ``label``), ordered by how many of these sets hold an n-gram.
+
+    N-grams that only one set holds pair nothing; they count as the first of
+    the order but are left out of the result.
+    """
+    needed = texts.join(sets.select("signature"), "signature")
+    parts = _fragments(docs.join(needed, "id").select("signature", "text"), ranks, size)
+    tokens = written(parts.select("signature", F.explode("tokens").alias("token")), "crowd_tokens")
+    frequent = tokens.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    # Counted from the end, so that what is left out does not matter; a repeated row has the same places.
+    from_end = F.dense_rank().over(Window.partitionBy("signature").orderBy(F.desc("frequency"), F.desc("token")))
+    left = from_end - F.ceil(F.col("n") * percent / 100) + 1
+    placed = tokens.join(frequent, "token").join(sets, "signature").select("token", "signature", "n", left.alias("left"), "label")
+    return placed.where("left > 0")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node of its component, for every node of ``links`` (``a``, ``b``).
 
@@ -231,14 +261,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     open_ = written(known.join(mixed, "token"), "open_tokens")
     # The first n-gram that two linked sets share has the others they need after it in both prefixes.
     enough_left = F.least("left_a", "left_b") >= _votes_needed(percent)
-    pairs = (
-        open_.toDF("token", "a", "n_a", "left_a", "label_a")
-        .join(open_.toDF("token", "b", "n_b", "left_b", "label_b"), "token")
-        .where((F.col("label_a") < F.col("label_b")) & _sizes_allow(percent) & enough_left)
-        .select("a", "b", "n_a", "n_b")
-        .distinct()
-    )
-    pairs = written(pairs, "open_candidates")
+
+    def partners(members: DataFrame) -> DataFrame:
+        return (
+            members.toDF("token", "a", "n_a", "left_a", "label_a")
+            .join(members.toDF("token", "b", "n_b", "left_b", "label_b"), "token")
+            .where((F.col("label_a") < F.col("label_b")) & _sizes_allow(percent) & enough_left)
+            .select("a", "b", "n_a", "n_b")
+        )
+
+    crowded = written(_crowded(open_), "crowded_tokens")
+    pairs = partners(open_.join(crowded, "token", "left_anti"))
+    if not crowded.isEmpty():
+        crowd = written(open_.join(crowded, "token", "left_semi").select("signature", "n", "label").distinct(), "crowd")
+        pairs = pairs.union(partners(written(_rarest_first(crowd, source, texts, ranks, size, percent), "crowd_prefixes")))
+    pairs = written(pairs.distinct(), "open_candidates")
     prefix = sets.select("signature", "prefix")
     shared_part = F.size(F.array_intersect("prefix_a", "prefix_b"))
     votes = (
@@ -267,8 +304,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     labelled = written(
         rows.join(classes, "signature", "left").select("id", "n", F.coalesce("label", "signature").alias("label")), "classes"
     )
-    smallest = labelled.groupBy("label").agg(F.min("id").alias("smallest"))
-    return labelled.join(smallest, "label", "left").select(
+    several = labelled.groupBy("label").agg(F.min("id").alias("smallest"), F.count("*").alias("rows")).where("rows > 1")
+    smallest = several.select("label", "smallest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = labelled.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
+    return salted.join(smallest, ["label", "salt"], "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")
     )
 
