@@ -44,6 +44,16 @@ def test_counts_come_from_the_cache_the_second_time(spark, docs, no_docs, librar
     assert token_counts.count_tokens(no_docs, word_tokenizer(), cache).count() == 0
 
 
+def test_common_and_rare_texts_get_their_own_counts(spark, library, scratch, monkeypatch):
+    """With a bound of 4, only the text that most rows share is common."""
+    monkeypatch.setattr(token_counts, "COMMON_CONTENTS", 4)
+    texts = ["the same page", "rare words here", None, "", "another text of its own"]
+    rows = spark.createDataFrame([(i, texts[max(i - 20, 0)]) for i in range(25)] + [(3, texts[0])], "doc_id long, text string")
+    found = token_counts.count_tokens(rows, word_tokenizer(), f"{scratch}/common")
+    want = [(r.doc_id, len((r.text or "").encode()), len(library.encode(r.text or "").ids)) for r in rows.collect()]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_sentencepiece_files_count_whole_texts(docs, scratch):
     import sentencepiece
 
@@ -75,3 +85,24 @@ def test_small_hosts_lean_on_the_corpus(spark, docs, no_docs):
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns and {0, 1, 2} <= {r.doc_id for r in kept.collect()}
     assert quality_rules.keep_good(no_docs).count() == 0
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Joins that shuffle, into partitions that stay as they are."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_documents_of_one_host_are_dealt_over_tasks(spark, plain_shuffles):
+    docs = spark.createDataFrame([(i, "hot" if i % 3 else None if i % 2 else f"h{i}") for i in range(600)], "doc_id long, host string")
+    joined = quality_rules.join_hosts(docs, docs.where("host is not null").groupBy("host").count())
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.doc_id, r["count"]) for r in rows) == [(i, 400 if i % 3 else None if i % 2 else 1) for i in range(600)]
+    tasks = [r.task for r in rows if r.host == "hot"]
+    assert max(map(tasks.count, set(tasks))) < 200

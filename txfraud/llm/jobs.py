@@ -53,7 +53,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     measured = written(counts.select("doc_id", "host", "counts.*").withColumn("base_failed", failed), "quality_rules")
     verdicts = quality_rules.host_verdicts(measured, failed="base_failed").select("host", "failure_rate", "rejected")
     kept = ~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False))
-    return measured.join(verdicts, "host", "left").select(
+    return quality_rules.join_hosts(measured, verdicts).select(
         "doc_id", *quality_rules.COUNTS, "base_failed", kept.alias("kept"), F.col("failure_rate").alias("host_failure_rate")
     )
 

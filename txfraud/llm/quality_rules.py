@@ -21,6 +21,7 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_HOST_FAILURE_RATE = 0.8
+SALTS = 64  # tasks that the documents of one host are dealt over
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -111,7 +112,19 @@ def host_verdicts(measured: DataFrame, host: str = "host", failed: str = "failed
     return hosts.withColumn("failure_rate", shrunk).withColumn("rejected", F.col("failure_rate") > max_failure_rate)
 
 
-def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+def join_hosts(docs: DataFrame, hosts: DataFrame, host: str = "host", key: str = "doc_id", how: str = "left") -> DataFrame:
+    """``docs`` joined with ``hosts``, a row per ``host``, so that a host with very many documents takes several tasks.
+
+    Every host is repeated for each of ``SALTS`` parts, and a hash of ``key``
+    says to which part a document belongs.  Documents without a host match none
+    and are spread likewise.
+    """
+    parts = hosts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    part = F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int")
+    return docs.withColumn("_part", part).join(parts, [host, "_part"], how).drop("_part")
+
+
+def keep_good(docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that pass the rules and whose host is not rejected, all columns unchanged.
 
     Null and empty texts fail for want of words.  A row without a host is
@@ -120,5 +133,5 @@ def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> Data
     counts = rule_counts(F.col(text))
     failed = fails_rules(counts["n_words"], counts["n_repeat_words"])
     verdicts = host_verdicts(docs.select(F.col(host).alias("host"), failed.alias("failed")))
-    rejected = verdicts.where("rejected").select("host")
-    return docs.where(~failed).join(rejected, F.col(host) == rejected["host"], "left_anti")
+    rejected = verdicts.where("rejected").select(F.col("host").alias(host))
+    return join_hosts(docs.where(~failed), rejected, host, key, "left_anti").select(docs.columns)

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txfraud.llm.scratch import written
 from txfraud.llm.text import grouped
 
+COMMON_CONTENTS = 10_000  # a content is common when more than one in so many rows have it
 KEPT_WORDS = 500_000
 GROUP_BYTES = 1 << 20
 CACHE_SCHEMA = "tokenizer binary, content binary, n_tokens long"
@@ -98,8 +100,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str, key: str
     truncated or padded.  Null texts count as empty: no bytes, no tokens.
     Repeated rows stay repeated; other columns are ignored.
 
-    Copies of a text meet in their own task before the shuffle, so a text with
-    very many copies costs one row per task.
+    Copies of a text meet in their own task before they are tokenized, so a text
+    with very many copies costs one row per task.  Counts of common contents,
+    fewer than ``COMMON_CONTENTS`` in a corpus of any size, are sent to the rows;
+    all other rows are joined by content.
     """
     with open(tokenizer_file, "rb") as f:
         content = f.read()
@@ -122,7 +126,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str, key: str
         "append"
     ).parquet(cache_path)
 
-    counts = _stored(spark.read.schema(CACHE_SCHEMA).parquet(cache_path), version)
     size = F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long")
-    rows = docs.select(F.col(key), size.alias("n_bytes"), digest.alias("content"))
-    return rows.join(counts, "content", "left").select(key, "n_bytes", "n_tokens")
+    rows = written(docs.select(F.col(key), size.alias("n_bytes"), digest.alias("content")), "digests")
+    counts = _stored(spark.read.schema(CACHE_SCHEMA).parquet(cache_path), version)
+    copies = rows.groupBy("content").agg(F.count("*").alias("copies"))
+    common = copies.where(F.col("copies") * COMMON_CONTENTS > rows.count()).select("content")
+    common = F.broadcast(written(counts.join(common, "content", "left_semi"), "common_counts"))
+    others = rows.join(common, "content", "left_anti").join(counts, "content", "left")
+    return rows.join(common, "content").unionByName(others).select(key, "n_bytes", "n_tokens")
