@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from operator import itemgetter
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -157,6 +158,8 @@ class Reader:
         self.lexicon = Lexicon.of(weights or {})
         self.known: dict[bytes, tuple] = {}
         self.openings: dict[bytes, frozenset[str]] = {}  # tokens that may begin a known word, and its part they may be
+        self.single_parts = {_REPEATED.sub(r"\1", part) for part in self.lexicon.parts}
+        self.stops: dict[frozenset[str], bytes] = {}
 
     def words(self, token: bytes) -> set[str]:
         """The words that a token may stand for: its runs of letters, and its likeliest reading if it looks disguised."""
@@ -184,11 +187,26 @@ class Reader:
         weight = self.weights.get
         return tuple(v for word in features if (v := max(weight(f, 0.0) for f in word)))
 
+    def _may_open(self, token: bytes) -> bool:
+        """False for plain words that are no part of a known word, however their letters are repeated."""
+        text = token.decode().lower()
+        return not text.isalpha() or _REPEATED.sub(r"\1", text) in self.single_parts
+
+    def _stops(self, begun: frozenset[str]) -> bytes:
+        """The letters from A to Z, in both cases, that go on with none of the beginnings of known words."""
+        if begun not in self.stops:
+            parts = self.lexicon.parts
+            stops = "".join(x for x in ascii_lowercase if not any(w[-1:] == x or w + x in parts for w in begun))
+            self.stops[begun] = (stops + stops.upper()).encode()
+        return self.stops[begun]
+
     def _grown(self, begun: frozenset[str], token: bytes) -> tuple[frozenset[str], bool]:
         """What the beginnings of known words become with the signs of a token, and whether one is whole then.
 
         Up to two more signs may follow it, as in a plural.
         """
+        if token[0] in self._stops(begun):
+            return frozenset(), False
         whole, signs = False, token.decode().lower().strip(".,!?;:*")
         for place, sign in enumerate(signs, 3):
             is_letter = sign.isalpha()
@@ -241,9 +259,10 @@ class Reader:
         words = set(tokens)
         for word in words.difference(known):
             known[word] = self._values(self.words(word))
-            begun, whole = self._grown(frozenset([""]), word)
-            if begun and not whole:
-                self.openings[word] = begun
+            if self._may_open(word):
+                begun, whole = self._grown(frozenset([""]), word)
+                if begun and not whole:
+                    self.openings[word] = begun
         spaced = {b" ".join(run.split()) for run in _SPACED.findall(text)}
         split = set(self._split_words(tokens)) - spaced
         for runs, join_cost in ((spaced, SKIP_COST), (split, JOIN_COST)):
