@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from txfraud.llm import spelling
 from txfraud.llm.spelling import near_words, spelling_variants, word_counts
 
 
@@ -65,3 +66,9 @@ def test_no_words(spark):
     empty = spark.createDataFrame([], "text string")
     assert word_counts(empty).collect() == []
     assert spelling_variants(word_counts(empty)).collect() == []
+
+
+def test_joins_gather_no_word_list_on_the_driver(spark):
+    words = spark.range(100).selectExpr("concat('letters', id) AS word")
+    plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

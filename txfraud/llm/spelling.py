@@ -12,6 +12,9 @@ the pieces of itself that can stand beside a chunk: those at the same place
 and those shifted by one, where the other word is a letter shorter.  Words that
 share a key differ in the missing quarter only, and just these few letters are
 compared.
+
+Word lists are short files but long tables.  Joins therefore ask for a merge: a
+broadcast would gather all words on the driver.
 """
 
 from __future__ import annotations
@@ -98,7 +101,7 @@ def near_words(words: DataFrame) -> DataFrame:
     one_way = (F.length("other") > length) | (F.col("word") < F.col("other"))
     one_edit = F.levenshtein("left_out", "other_left_out", 1) == 1
     found = (
-        chunks.join(grams, ["length", "quarter", "rest"]).where(one_way & one_edit).select("word", "other").distinct()
+        chunks.join(grams.hint("merge"), ["length", "quarter", "rest"]).where(one_way & one_edit).select("word", "other").distinct()
     )
     both = F.array(
         F.struct("word", F.col("other").alias("near")), F.struct(F.col("other").alias("word"), F.col("word").alias("near"))
@@ -116,7 +119,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     while not roots.where("moved").isEmpty():
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("_ahead"))
         roots = written(
-            roots.join(ahead, "root", "left").select(
+            roots.join(ahead.hint("merge"), "root", "left").select(
                 "word", F.coalesce("_ahead", "root").alias("root"), F.col("_ahead").isNotNull().alias("moved")
             ),
             "spelling_roots",
@@ -138,11 +141,13 @@ def spelling_variants(counts: DataFrame, least_length: int = LEAST_LENGTH, least
     words = written(
         counts.where((F.length("word") >= least_length) & (F.col("n") >= least_count)).select("word", "n"), "spelling_words"
     )
-    near = near_words(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = near_words(words.select("word")).join(
+        words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near"
+    )
     best = near.groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     )
-    judged = words.join(best, "word", "left").withColumn("form_n", -F.col("best.less"))
+    judged = words.join(best.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.less"))
     followed = F.col("form_n") >= lead * F.col("n")
     forms = written(
         judged.select(
@@ -152,6 +157,6 @@ def spelling_variants(counts: DataFrame, least_length: int = LEAST_LENGTH, least
         "spelling_forms",
     )
     roots = _roots(forms.where(F.col("form").isNotNull()))
-    return forms.join(roots, "word", "left").select(
+    return forms.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
