@@ -125,3 +125,12 @@ def test_all_times_of_day_are_features_when_one_is_absent(spark):
     assert model.feature_matrix(fitted, rows).columns[-6:] == [f"f{i}" for i in range(6)]
     night = rows.limit(1).selectExpr("* except (time_of_day)", "4 time_of_day")
     assert model.score(fitted, night).count() == 1
+
+
+def test_a_fit_that_ended_stands_for_higher_caps_only(spark, root):
+    train, _ = jobs._sides(spark, root)
+    rows = model.Pipeline(stages=model.feature_stages(train)).fit(train).transform(train)
+    fitted = model._fit_grid(rows, [0.1], [500, 1, 100], model.LABEL)
+    assert fitted[0.1, 100] is fitted[0.1, 500] and fitted[0.1, 1] is not fitted[0.1, 100]
+    again = model.logistic(0.1, 500).fit(rows)
+    assert again.coefficients.toArray() == pytest.approx(fitted[0.1, 500].coefficients.toArray(), abs=1e-9)

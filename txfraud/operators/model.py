@@ -10,7 +10,6 @@ encoders are fitted on training rows only.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from txfraud.functions.columns import uniform_below
 from txfraud.operators.evaluation import confusion, roc_auc
+from txfraud.session import work_path
 
 NUMERIC = ["tx_amount", "tx_time_seconds", "is_zero_terminal"]
 CATEGORICAL = "time_of_day"
@@ -150,54 +150,61 @@ class TuningResult:
     grid: list[tuple[float, int, float | None]]
 
 
+def _fit_grid(rows: DataFrame, reg_params: list[float], max_iters: list[int], label: str) -> dict:
+    """The fitted logistic model of every ``(reg_param, max_iter)``, one fit at a time.
+
+    A fit that ends by itself before its iteration cap takes the same steps
+    under any higher cap, so it also stands for those.
+    """
+    fitted = {}
+    for reg in reg_params:
+        ended = None
+        for iters in sorted(set(max_iters)):
+            if ended is None:
+                found = logistic(reg, iters, label).fit(rows)
+                ended = found if found.summary.totalIterations < iters else None
+            fitted[reg, iters] = found
+    return fitted
+
+
 def tune(train: DataFrame, reg_params: list[float] = REG_PARAMS, max_iters: list[int] = MAX_ITERS,
-         validation_share: float = 0.2, salt: str = "tune", parallelism: int = 3, label: str = LABEL,
+         validation_share: float = 0.2, salt: str = "tune", label: str = LABEL,
          numeric: list[str] = NUMERIC, categorical: str | None = CATEGORICAL) -> TuningResult:
     """Grid search with one hashed train/validation split, then refit the winner.
 
     Validation rows are those with ``uniform(salt, transaction_id)`` below
     ``validation_share``.  The feature stages are fitted once on all of
-    ``train``; the transformed fit and validation rows are persisted so each
-    iterative fit rereads cached vectors, and ``parallelism`` fits run at a
-    time.  The winner has the highest exact validation ROC AUC (ties to the
-    earlier grid point) and is refitted on all of ``train``.
+    ``train`` and their output is written once, for every fit to read.  A fit
+    keeps its input in memory in blocks of its own, so the rows are not
+    persisted here as well, and fits run one after another: each has the whole
+    memory and all cores.  The winner has the highest exact validation ROC AUC
+    (ties to the earlier grid point) and is refitted on all of ``train``.
     """
     held = uniform_below(salt, "transaction_id", validation_share)
-    fit_rows, valid_rows = train.filter(~held), train.filter(held)
     features = Pipeline(stages=feature_stages(train, numeric, categorical)).fit(train)
-    fit_x = features.transform(fit_rows).select("transaction_id", "scaled_features", label)
-    valid_x = features.transform(valid_rows).select("transaction_id", "scaled_features", label)
-    fit_x.persist(StorageLevel.MEMORY_AND_DISK)
-    valid_x.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_path(train.sparkSession, "tuning_rows", fresh=True)
+    features.transform(train).select("scaled_features", label, held.alias("held")).write.parquet(path)
+    rows = train.sparkSession.read.parquet(path)
+    fit_x, valid_x = rows.filter(~F.col("held")), rows.filter("held")
     grid = [(r, m) for r in reg_params for m in max_iters]
-
-    def fit_point(point):
-        reg, iters = point
-        return logistic(reg, iters, label).fit(fit_x)
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = list(pool.map(fit_point, grid))
-        # Score every grid point's model on the validation rows in one plan
-        # and compute all validation AUCs with one grouped AUC query.
-        probs = []
-        for i, lr_model in enumerate(fitted):
-            w = lr_model.coefficients.toArray().tolist()
-            margin = F.lit(float(lr_model.intercept))
-            vec = vector_to_array("scaled_features")
-            for j, wj in enumerate(w):
-                margin = margin + vec[j] * F.lit(float(wj))
-            probs.append(F.struct(F.lit(i).alias("grid"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability")))
-        stacked = valid_x.select(label, F.inline(F.array(*probs)))
-        aucs = {r.grid: r.roc_auc for r in roc_auc(stacked, "probability", label, by=["grid"]).collect()}
-    finally:
-        fit_x.unpersist()
-        valid_x.unpersist()
-    results = [(reg, iters, aucs.get(i)) for i, (reg, iters) in enumerate(grid)]
+    fitted = _fit_grid(fit_x, reg_params, max_iters, label)
+    # Score every different model on the validation rows in one plan and
+    # compute all validation AUCs with one grouped AUC query.
+    models = list({id(m): m for m in fitted.values()}.values())
+    vec, probs = F.col("_slots"), []
+    for i, lr_model in enumerate(models):
+        margin = F.lit(float(lr_model.intercept))
+        for j, wj in enumerate(lr_model.coefficients.toArray().tolist()):
+            margin = margin + vec[j] * F.lit(float(wj))
+        probs.append(F.struct(F.lit(i).alias("model"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability")))
+    slots = valid_x.select(label, vector_to_array("scaled_features").alias("_slots"))
+    stacked = slots.select(label, F.inline(F.array(*probs)))
+    aucs = {id(models[r.model]): r.roc_auc for r in roc_auc(stacked, "probability", label, by=["model"]).collect()}
+    results = [(reg, iters, aucs.get(id(fitted[reg, iters]))) for reg, iters in grid]
     best = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else float("-inf"), -i))
     reg, iters, _ = results[best]
-    model = fraud_pipeline(train, reg, iters, numeric, categorical, label).fit(train)
-    return TuningResult(model, reg, iters, results)
+    winner = logistic(reg, iters, label).fit(rows)
+    return TuningResult(PipelineModel([*features.stages, winner]), reg, iters, results)
 
 
 def tuning_report(spark, result: TuningResult) -> DataFrame:
