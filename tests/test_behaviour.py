@@ -98,3 +98,12 @@ def test_risk_does_not_depend_on_batches_or_restarts(spark, root, scratch):
         found = stream_jobs.terminal_risk(spark, ingest.read_line_stream(spark, f"{scratch}/lines"), f"{scratch}/store")
     parts.unpersist()
     assert_frames_match(found.toPandas(), duckdb_frame(streams.STREAM_TERMINAL_RISK_SQL, root), ["terminal_id"])
+
+
+def test_history_is_the_same_for_busy_keys_and_shuffles_rows_once_a_key(spark):
+    values = [(i * 7919 % 400_000, None if i % 17 == 0 else i % 3, i % 4, float(i % 11), [0, 1, None][i % 3]) for i in range(300)]
+    df = rows(spark, values)
+    quiet, busy = past.history_features(df), past.history_features(df, busy_rows=20)
+    plan = quiet._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(customer_id") == 1
+    assert_frames_match(quiet.toPandas(), busy.toPandas(), ["transaction_id"])

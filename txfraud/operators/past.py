@@ -5,6 +5,10 @@ Here rows are first totalled per key and instant, then per key and UTC day; an
 ordered window runs inside each day only and adds the totals of earlier days.
 A task so sees one key's instants of one day, of which there are 86,400 at most
 for times in whole seconds, however many rows there are.
+
+Most customers and terminals have few rows.  To describe every single row,
+:func:`with_totals_before` sorts such a key's rows once and moves no totals; only
+busy keys are cut into days.
 """
 
 from __future__ import annotations
@@ -37,11 +41,52 @@ def totals_before(rows: DataFrame, by: list[str], time: str, sums: dict[str, Col
     )
 
 
+BUSY_ROWS = 1_000_000  # keys with more rows than this are cut into days
+
+
+def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> list:
+    """Values of ``key`` with more than ``busy_rows`` rows: at most one in so many rows."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [r[0] for r in counts.where(F.col("count") > busy_rows).collect()]
+
+
+def with_totals_before(rows: DataFrame, key: str, time: str, sums: dict[str, Column], busy: list) -> DataFrame:
+    """``rows`` with the sum of each of ``sums`` over the earlier rows of the same ``key``, and ``previous``.
+
+    The values are those of :func:`totals_before`, and null where ``key`` is.
+    ``busy`` lists the :func:`busy_keys`; as they are few, so are their totals
+    per day.  Every row is shuffled once.
+    """
+    known = F.col(key).isNotNull()
+    # Rows without a key are spread by their time; their totals are not used.
+    part = F.when(~known, F.col(time))
+    if busy:
+        part = part.when(F.col(key).isin(busy), utc_date(time).cast("timestamp"))
+    valued = rows.select("*", part.alias("_part"), F.unix_micros(time).alias("_at"), *[v.alias(n) for n, v in sums.items()])
+    earlier = Window.partitionBy(key, "_part").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    found = {n: F.coalesce(F.sum(n).over(earlier), F.lit(0)) for n in sums} | {"previous": F.max(time).over(earlier)}
+    out = valued.select(*rows.columns, "_part", *[v.alias(n) for n, v in found.items()])
+    if busy:
+        days = valued.where(F.col(key).isin(busy)).groupBy(key, "_part").agg(
+            *[F.sum(n).alias(n) for n in sums], F.max(time).alias("previous")
+        )
+        before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        so_far = days.select(
+            key, "_part", *[F.sum(n).over(before).alias(f"_before{n}") for n in sums],
+            F.max("previous").over(before).alias("_before_previous"),
+        )
+        out = out.join(F.broadcast(so_far), [key, "_part"], "left").withColumns(
+            {n: F.col(n) + F.coalesce(f"_before{n}", F.lit(0)) for n in sums}
+            | {"previous": F.coalesce("previous", "_before_previous")}
+        )
+    return out.select(*rows.columns, *[F.when(known, F.col(n)).alias(n) for n in found])
+
+
 def _share(frauds: str, labelled: str) -> Column:
     return F.when(F.col(labelled) > 0, F.col(frauds) / F.col(labelled))
 
 
-def history_features(df: DataFrame) -> DataFrame:
+def history_features(df: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Past behaviour of each transaction's customer and the fraud rate of its terminal so far.
 
     ``customer_transactions``, ``customer_mean_amount`` and
@@ -51,29 +96,25 @@ def history_features(df: DataFrame) -> DataFrame:
     either, null.  Neither a row's own label nor a later row has an influence.
     ``df`` is read several times; callers pass a written table.
     """
+    labels = {"_labelled": F.col("tx_fraud").isin(0, 1).cast("int"), "_frauds": (F.col("tx_fraud") == 1).cast("int")}
+    labels = {n: F.coalesce(v, F.lit(0)) for n, v in labels.items()}
+    columns = ["transaction_id", "tx_datetime", "customer_id", "tx_amount"]
+    rated = with_totals_before(df.select(*columns, "terminal_id", "tx_fraud"), "terminal_id", "tx_datetime", labels,
+                               busy_keys(df, "terminal_id", busy_rows))
+    rated = rated.select(*columns, "terminal_id", _share("_frauds", "_labelled").alias("_own"))
+    everywhere = totals_before(df, [], "tx_datetime", labels).select("tx_datetime", _share("_frauds", "_labelled").alias("_all"))
+    # Only rows of terminals without earlier labels need the share over all terminals.
+    rest = rated.where("_own is null").join(everywhere, "tx_datetime", "left")
+    rates = rated.where("_own is not null").select(*columns, F.col("_own").alias("percent_fraud_on_terminal")).unionByName(
+        rest.select(*columns, F.when(F.col("terminal_id").isNotNull(), F.col("_all")).alias("percent_fraud_on_terminal"))
+    )
     amount = F.col("tx_amount").cast("double")
     known = amount.isNotNull() & ~F.isnan(amount)
-    customers = totals_before(
-        df.where("customer_id is not null"), ["customer_id"], "tx_datetime",
-        {"_rows": F.lit(1), "_amount": F.when(known, amount).otherwise(0.0), "_amounts": known.cast("int")},
-    ).select(
-        "customer_id", "tx_datetime",
+    sums = {"_rows": F.lit(1), "_amount": F.when(known, amount).otherwise(0.0), "_amounts": known.cast("int")}
+    return with_totals_before(rates, "customer_id", "tx_datetime", sums, busy_keys(df, "customer_id", busy_rows)).select(
+        "transaction_id",
         F.col("_rows").alias("customer_transactions"),
         F.when(F.col("_amounts") > 0, F.col("_amount") / F.col("_amounts")).alias("customer_mean_amount"),
         ((F.unix_micros("tx_datetime") - F.unix_micros("previous")) / 1e6).alias("seconds_since_last"),
-    )
-    labels = {"_labelled": F.col("tx_fraud").isin(0, 1).cast("int"), "_frauds": (F.col("tx_fraud") == 1).cast("int")}
-    labels = {n: F.coalesce(v, F.lit(0)) for n, v in labels.items()}
-    terminals = totals_before(df, ["terminal_id"], "tx_datetime", labels).drop("previous")
-    everywhere = totals_before(df, [], "tx_datetime", labels).select("tx_datetime", _share("_frauds", "_labelled").alias("_all"))
-    rates = terminals.join(everywhere, "tx_datetime").select(
-        "terminal_id", "tx_datetime",
-        F.coalesce(_share("_frauds", "_labelled"), "_all").alias("percent_fraud_on_terminal"),
-    )
-    return (
-        df.select("transaction_id", "tx_datetime", "customer_id", "terminal_id")
-        .join(customers, ["customer_id", "tx_datetime"], "left")
-        .join(rates, ["terminal_id", "tx_datetime"], "left")
-        .select("transaction_id", "customer_transactions", "customer_mean_amount", "seconds_since_last",
-                "percent_fraud_on_terminal")
+        "percent_fraud_on_terminal",
     )
