@@ -119,3 +119,13 @@ def test_grouped_auc_spreads_a_group_over_tasks(spark):
     rows = spark.range(1000).selectExpr("id % 3 g", "rand(1) score", "int(id % 2) tx_fraud")
     plan = evaluation.roc_auc(rows, by=["g"])._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(g#\d+L?, _bucket#\d+", plan)
+
+
+def test_grouped_areas_shuffle_the_scores_once_and_draws_hash_once(spark):
+    df = spark.range(1000).selectExpr("id AS transaction_id", "id % 2 AS tx_fraud", "id * 7 % 100 AS score")
+    weighted = sampling.bootstrap_weights(df)
+    kept = [x for x in weighted._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert sum(x.count("md5") for x in kept) == 1
+    areas = evaluation.roc_auc(weighted, by=["replicate"], weight="weight")
+    areas.collect()
+    assert "ReusedExchange" in areas._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]

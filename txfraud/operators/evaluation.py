@@ -39,8 +39,10 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
     if by:
         # One row per group with a fixed-size array; AQE broadcasts it when
         # its measured size is small and shuffles otherwise.
+        # Scores without weight need no range.  As the weights are read here
+        # too, both sides of the join share one shuffle of the scores.
         bounds = per_score.groupBy(*[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)]).agg(
-            range_bounds(key, buckets, accuracy).alias("_bounds")
+            range_bounds(F.when(F.col("_p") + F.col("_n") > 0, key), buckets, accuracy).alias("_bounds")
         )
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_by_{i}")) for i, c in enumerate(by)])
         return per_score.join(bounds, same).select(

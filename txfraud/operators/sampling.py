@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txfraud.functions.columns import hash_prefix, poisson_draw, uniform_below
+from txfraud.functions.columns import hash_prefix, poisson_draw, poisson_positive, uniform_below
 
 DEFAULT_SEED = 29
 
@@ -101,6 +101,8 @@ def bootstrap_weights(df: DataFrame, replicates: int = 10, seed: int = DEFAULT_S
     salt = F.concat(F.lit(f"boot:{seed}:"), r.cast("string"))
     return (
         df.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-        .withColumn("weight", poisson_draw(hash_prefix(salt, key)))
-        .filter(F.col("weight") > 0)
+        .withColumn("_draw", hash_prefix(salt, key))
+        .filter(poisson_positive(F.col("_draw")))
+        .withColumn("weight", poisson_draw(F.col("_draw")))
+        .drop("_draw")
     )
