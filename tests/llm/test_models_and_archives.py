@@ -53,6 +53,19 @@ def toxicity_model(spark):
     return toxicity.fit(df, df.select("doc_id", "toxic"))
 
 
+def test_texts_are_not_shuffled_to_choose_examples(spark):
+    # Invented rows; without a size limit for automatic broadcasts, tables join as large ones do.
+    df = spark.createDataFrame([(i, f"text {i}", i % 2) for i in range(20)], "doc_id long, text string, toxic int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = toxicity.learning_sample(df, df.select("doc_id", "toxic"), "doc_id", "text", "toxic", 100)
+        plan = sample._jdf.queryExecution().executedPlan().toString()
+        assert sample.count() == 20 and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def _toxic(spark, model, texts):
     found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", toxicity.score("text", model).alias("s"))
     return {r.text for r in found.collect() if r.s >= 0.5}

@@ -299,6 +299,17 @@ def _evidence(text: str | Column, letters: np.ndarray, weights: dict[str, float]
     return F.arrow_udf(weigh, "array<double>")(text)
 
 
+def learning_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> DataFrame:
+    """``toxic, text`` of about ``rows`` labelled texts of each class.
+
+    The chosen keys are few whatever the size of the corpus, so they are sent
+    to the texts, which stay where they are.
+    """
+    ids = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic")).distinct()
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("text is not null")
+    return texts.join(F.broadcast(sample_groups(ids, "toxic", "id", rows)), "id").select("toxic", "text")
+
+
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
         rows: int = TRAIN_ROWS) -> ToxicityModel:
     """Learn the letter model from all ``docs`` and word weights from labelled ones.
@@ -310,10 +321,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     disguise.  Without toxic examples every score is low.
     """
     letters = letter_model(docs, text)
-    ids = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic")).distinct()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sample = texts.join(sample_groups(ids, "toxic", "id", rows), "id").select("toxic", "text")
-    sample = sample.where("text is not null").dropDuplicates(["text", "toxic"]).cache()
+    sample = learning_sample(docs, labels, key, text, label, rows).dropDuplicates(["text", "toxic"]).cache()
 
     def features(texts: pa.Array) -> pa.Array:
         reader = _reader(letters, None)
