@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, duckdb_frame
 from txfraud.operators import evaluation, sampling
+from txfraud.operators.ranking import bucket_of, sum_before
 from txfraud.plans import evaluation as ev
 from txfraud.plans import sampling as sp
 
@@ -129,3 +130,20 @@ def test_grouped_areas_shuffle_the_scores_once_and_draws_hash_once(spark):
     areas = evaluation.roc_auc(weighted, by=["replicate"], weight="weight")
     areas.collect()
     assert "ReusedExchange" in areas._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_running_sums_of_many_values_are_exact(spark):
+    value = F.xxhash64("id") % 1_000_003 + F.col("id") / 1_000_000
+    rows = spark.range(600_000).select((F.col("id") % 2).alias("g"), value.alias("x"), (F.col("id") % 3).alias("n"))
+    rows = rows.groupBy("g", "x").agg(F.sum("n").alias("n"), F.count("*").alias("m"))
+    found = sum_before(rows, ["g"], "x", ["n", "m"]).select("g", "x", "n", "n_before", "m_before").toPandas()
+    found = found.sort_values(["g", "x"])
+    assert (found.groupby("g").n.cumsum() - found.n == found.n_before).all()
+    assert (found.groupby("g").cumcount() == found.m_before).all()
+
+
+def test_ranges_count_the_bounds_below_a_value(spark):
+    bounds = [0.0, 1.0, 1.0, 2.0, 5.0]
+    rows = spark.createDataFrame([(v, b) for v in (-1.0, 1.0, 1.5, 9.0) for b in (bounds, None)], "v double, b array<double>")
+    found = [r[0] for r in rows.select(bucket_of(F.col("v"), F.col("b"), 6)).collect()]
+    assert found == [0, 0, 1, 0, 3, 0, 5, 0]

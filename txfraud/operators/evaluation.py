@@ -46,9 +46,9 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
         )
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_by_{i}")) for i, c in enumerate(by)])
         return per_score.join(bounds, same).select(
-            per_score["*"], bucket_of(key, F.col("_bounds")).alias("_bucket")
+            per_score["*"], bucket_of(key, F.col("_bounds"), buckets).alias("_bucket")
         )
-    row = per_score.agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)], accuracy)).first()
+    row = per_score.agg(range_bounds(key, buckets, accuracy)).first()
     edges = sorted(set(row[0])) if row and row[0] else []
     return bucketize(per_score, key, edges, "_bucket")
 

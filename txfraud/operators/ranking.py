@@ -13,28 +13,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-BLOCK = 16  # bounds per block of a two-step search
+def evenly_chosen(value: Column) -> Column:
+    """One in 16 different values, the others as null: enough to find ranges of about equal size."""
+    return F.when(F.pmod(F.xxhash64(value), F.lit(16)) == 0, value)
 
 
 def range_bounds(value: Column, buckets: int, accuracy: int) -> Column:
-    """Aggregate: bounds that cut ``value`` into ranges of about equal size, for :func:`bucket_of`.
-
-    Sorted, in blocks of ``BLOCK``: ``ends`` holds the last bound of every full block.
-    """
-    bounds = F.percentile_approx(value, [i / buckets for i in range(1, buckets)], accuracy)
-    ends = F.filter(bounds, lambda b, i: (i + 1) % BLOCK == 0)
-    return F.struct(bounds.alias("all"), ends.alias("ends"))
+    """Aggregate: sorted bounds that cut different ``value``s into ranges of about equal size, for :func:`bucket_of`."""
+    return F.percentile_approx(evenly_chosen(value), [i / buckets for i in range(1, buckets)], accuracy)
 
 
-def bucket_of(value: Column, bounds: Column) -> Column:
-    """Number of bounds strictly below ``value``: equal values share a bucket.
+def bucket_of(value: Column, bounds: Column, buckets: int) -> Column:
+    """Number of bounds strictly below ``value``, by binary search: equal values share a bucket.
 
-    The block is found first and then the place inside it, so a row is compared
-    with few bounds even if there are many.
+    Any bounds give a correct order; without bounds there is one bucket.
     """
-    blocks = F.size(F.filter(bounds["ends"], lambda b: b < value))
-    inside = F.slice(bounds["all"], blocks * BLOCK + 1, F.lit(BLOCK))
-    return blocks * BLOCK + F.size(F.filter(inside, lambda b: b < value))
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(buckets.bit_length()))])
+    return F.reduce(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) < value, at + step).otherwise(at))
 
 
 def bucketize(df: DataFrame, value: Column, edges: list[float], out: str) -> DataFrame:
@@ -58,20 +53,24 @@ def sum_before(df: DataFrame, by: list[str], order: str, values: list[str], buck
     """Add ``<v>_before``: the sum of ``v`` over rows of the same ``by`` group
     whose ``order`` value is strictly smaller (strictly larger when
     ``descending``).  ``order`` must be unique within each group, as after a
-    ``groupBy(by + [order])``.
+    ``groupBy(by + [order])``.  Groups are few: their ranges are found in a job
+    of its own, which returns up to ``buckets`` numbers per group.
     """
     key = F.col(order).cast("double")
     if descending:
         key = -key
     d = df.withColumn("_key", key)
     if by:
-        bounds = d.groupBy(*by).agg(range_bounds(F.col("_key"), buckets, 10000).alias("_bounds"))
-        d = d.join(bounds, by, "left").withColumn("_bucket", bucket_of(F.col("_key"), F.col("_bounds"))).drop("_bounds")
+        # The ranges are found once: approximate quantiles differ from run to run, and the
+        # totals below must be of the same ranges as the running sums.
+        found = d.groupBy(*by).agg(range_bounds(F.col("_key"), buckets, 10000).alias("_bounds"))
+        bounds = df.sparkSession.createDataFrame(found.collect(), found.schema)
+        d = d.join(F.broadcast(bounds), by, "left").withColumn("_bucket", bucket_of(F.col("_key"), F.col("_bounds"), buckets))
+        d = d.drop("_bounds")
         # Without this exchange the join would leave each group in one task.
         d = d.repartition(*by, "_bucket")
     else:
-        probs = [i / buckets for i in range(1, buckets)]
-        row = d.agg(F.percentile_approx("_key", probs, 10000)).first()
+        row = d.agg(range_bounds(F.col("_key"), buckets, 10000)).first()
         edges = [] if row is None or row[0] is None else sorted(set(row[0]))
         d = bucketize(d, F.col("_key"), edges, "_bucket")
 
