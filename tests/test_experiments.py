@@ -13,6 +13,7 @@ from tests.conftest import assert_matches_sql, duckdb_frame
 from txfraud.operators import model
 from txfraud.operators.comparison import paired_auc_test
 from txfraud.operators.drift import distribution_distance
+from txfraud.operators.evaluation import roc_auc
 from txfraud.operators.ranking import top_share
 from txfraud.plans import experiments as jobs
 from txfraud.plans.streams import CLEANED_LINES_SQL
@@ -79,6 +80,16 @@ def test_paired_auc_test_needs_two_rows_of_each_class(spark):
     assert tuple(paired_auc_test(df, "a", "b").first()) == (1, 2, None, None, None, None)
 
 
+def test_areas_of_many_different_scores_are_exact(spark, scratch):
+    score = lambda salt: (F.xxhash64("id", F.lit(salt)) % 10_000_019) / 1e7 + F.col("y") / 10
+    rows = spark.range(400_000).withColumn("y", (F.col("id") % 20 == 0).cast("int"))
+    rows.select(F.col("y").alias("tx_fraud"), score(1).alias("a"), score(2).alias("b")).write.parquet(f"{scratch}/scores")
+    rows = spark.read.parquet(f"{scratch}/scores")
+    found = paired_auc_test(rows, "a", "b").first()
+    expected = [roc_auc(rows, s).first().roc_auc for s in ("a", "b")]
+    assert [found.base_auc, found.extended_auc] == pytest.approx(expected, abs=1e-10)
+
+
 def test_history_test_reports_both_areas(spark, root):
     r = jobs.history_features_test(spark, root).first()
     z = (r.extended_auc - r.base_auc) / r.std_error
@@ -89,6 +100,15 @@ def test_history_test_reports_both_areas(spark, root):
     assert r.base_auc == pytest.approx(area(scored.tx_fraud.to_numpy(), scored.probability.to_numpy()), abs=1e-6)
 
 
+def test_rows_with_history_hold_only_what_models_need(spark, root):
+    rows = jobs.rows_with_history(spark, root)
+    assert rows.columns == ["transaction_id", "tx_fraud", *model.NUMERIC, "time_of_day", *jobs.HISTORY]
+    past = jobs.transaction_history_features(spark, root).select("transaction_id", *jobs.HISTORY)
+    expected = training_rows(spark, root).select(*rows.columns[:6]).join(past, "transaction_id", "left")
+    assert rows.exceptAll(expected.fillna(0.0, jobs.HISTORY).select(rows.columns)).count() == 0
+    assert rows.count() == expected.count()
+
+
 def pool_adjacent_violators(p, y):
     pools = []
     for value in np.unique(p):

@@ -62,12 +62,14 @@ def with_totals_before(rows: DataFrame, key: str, time: str, sums: dict[str, Col
     part = F.when(~known, F.col(time))
     if busy:
         part = part.when(F.col(key).isin(busy), utc_date(time).cast("timestamp"))
-    valued = rows.select("*", part.alias("_part"), F.unix_micros(time).alias("_at"), *[v.alias(n) for n, v in sums.items()])
+    derived = [part.alias("_part"), F.unix_micros(time).alias("_at"), *[v.alias(n) for n, v in sums.items()]]
+    # Only the columns of ``rows`` move; what is derived from them is added where they arrive.
+    valued = rows.repartition(F.col(key), part).select("*", *derived)
     earlier = Window.partitionBy(key, "_part").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     found = {n: F.coalesce(F.sum(n).over(earlier), F.lit(0)) for n in sums} | {"previous": F.max(time).over(earlier)}
     out = valued.select(*rows.columns, "_part", *[v.alias(n) for n, v in found.items()])
     if busy:
-        days = valued.where(F.col(key).isin(busy)).groupBy(key, "_part").agg(
+        days = rows.where(F.col(key).isin(busy)).select("*", *derived).groupBy(key, "_part").agg(
             *[F.sum(n).alias(n) for n in sums], F.max(time).alias("previous")
         )
         before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

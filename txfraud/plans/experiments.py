@@ -23,7 +23,7 @@ from txfraud.operators.ranking import top_share
 from txfraud.plans.behaviour import stored, transaction_history_features
 from txfraud.plans.cleaning import STRICT_TRANSACTIONS_SQL, strict
 from txfraud.plans.streams import CLEANED_LINES_SQL
-from txfraud.plans.training import training_rows
+from txfraud.plans.training import labelled_history, training_rows
 from txfraud.session import use_utc, work_path
 from txfraud.sources.lines import clean_lines, parse_lines
 from txfraud.sources.tables import read_table, with_tx_date
@@ -65,12 +65,22 @@ def retraining_backtest(spark: SparkSession, root: str) -> DataFrame:
     return out.join(wide, "month", "left")
 
 
-def history_features_test(spark: SparkSession, root: str) -> DataFrame:
-    """Test on held-out rows whether past behaviour of customer and terminal improves the model."""
+def rows_with_history(spark: SparkSession, root: str) -> DataFrame:
+    """Model inputs and label of each training row, with the past behaviour of its customer and terminal.
+
+    Cleaning leaves the training rows dealt by transaction, as the join needs
+    them, so they are joined right away and only the result is written.
+    """
     past = transaction_history_features(spark, root)
-    known = training_rows(spark, root).join(past, "transaction_id", "left")
+    inputs = labelled_history(spark, root).select("transaction_id", model.LABEL, *model.NUMERIC, model.CATEGORICAL)
+    known = inputs.join(past, "transaction_id", "left")
     known = known.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in HISTORY})
-    train, test = sampling.random_split(stored(spark, known, "rows_with_history"))
+    return stored(spark, known, "rows_with_history")
+
+
+def history_features_test(spark: SparkSession, root: str) -> DataFrame:
+    """Test on held-out rows whether past behaviour of customer and terminal improves the model."""
+    train, test = sampling.random_split(rows_with_history(spark, root))
     counts = train.agg(F.count_if(F.col("tx_fraud") == 1).alias("p"), F.count_if(F.col("tx_fraud") == 0).alias("n")).first()
     if not counts["p"] or not counts["n"]:
         raise ValueError("cannot compare models: the training rows lack a class")

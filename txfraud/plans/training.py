@@ -52,6 +52,11 @@ FROM x, m
 """
 
 
+def labelled_history(spark: SparkSession, root: str) -> DataFrame:
+    """Strict-cleaned labelled rows with model features (lazy, not persisted)."""
+    return features.add_features(strict(spark, root)).filter(F.col("tx_fraud").isin(0, 1))
+
+
 def training_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Strict-cleaned labelled rows with model features, from a written table.
 
@@ -59,8 +64,7 @@ def training_rows(spark: SparkSession, root: str, store: str | None = None) -> D
     and read back, which cuts the lineage before the iterative fits.
     """
     path = f"{store}/training_rows/{runs.new_run_id()}" if store else work_path(spark, "training_rows", fresh=True)
-    rows = features.add_features(strict(spark, root)).filter(F.col("tx_fraud").isin(0, 1))
-    rows.write.parquet(path)
+    labelled_history(spark, root).write.parquet(path)
     return spark.read.parquet(path)
 
 
