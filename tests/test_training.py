@@ -3,6 +3,8 @@ persistence, tuning, batch and request scoring, and the promotion run."""
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -134,3 +136,27 @@ def test_a_fit_that_ended_stands_for_higher_caps_only(spark, root):
     assert fitted[0.1, 100] is fitted[0.1, 500] and fitted[0.1, 1] is not fitted[0.1, 100]
     again = model.logistic(0.1, 500).fit(rows)
     assert again.coefficients.toArray() == pytest.approx(fitted[0.1, 500].coefficients.toArray(), abs=1e-9)
+
+
+def test_scores_are_those_of_the_stages_without_calling_them(spark, root):
+    train, test = jobs._sides(spark, root)
+    fitted = model.fit(train)
+    scored = model.score(fitted, test)
+    assert "UDF" not in scored._jdf.queryExecution().executedPlan().toString()
+    both = fitted.transform(scored.withColumnsRenamed({"probability": "p", "prediction": "y"}))
+    apart = (F.abs(F.col("p") - model.fraud_probability()) > 1e-12) | (F.col("y") != F.col("prediction"))
+    assert both.where(apart).isEmpty()
+    with pytest.raises(Exception, match="without tx_amount"):
+        model.score(fitted, test.limit(1).withColumn("tx_amount", F.lit(None).cast("float"))).collect()
+
+
+def test_rows_to_score_are_computed_once(spark, root, scratch):
+    train, test = jobs._sides(spark, root)
+    model.fit(train).write().save(f"{scratch}/m")
+    # An amount is missing at random, anew each time that the row is computed.
+    chance = F.udf(lambda: random.random(), "double").asNondeterministic()
+    rows = test.limit(1000).withColumn("chance", chance())
+    rows = rows.withColumn("tx_amount", F.when(F.col("chance") < 0.5, F.col("tx_amount")))
+    scored = jobs.score_with_model(spark, rows, f"{scratch}/m", f"{scratch}/s").select("transaction_id")
+    aside = spark.read.parquet(f"{scratch}/s/unscorable")
+    assert scored.union(aside).distinct().count() == scored.count() + aside.count() == 1000

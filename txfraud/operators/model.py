@@ -6,17 +6,23 @@ encodes it with the rarest level dropped, assembles six slots
 slots), standardises every slot with the sample standard deviation, and
 fits an L2-regularised binary logistic regression on ``tx_fraud``.  All
 encoders are fitted on training rows only.
+
+Fitting and scoring compute the same inputs as plain columns from the
+parameters of the fitted stages.  The stages themselves pass a vector from one
+to the next for every row, which takes several times as long as the model.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StandardScalerModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +91,47 @@ def feature_matrix(model: PipelineModel, df: DataFrame, slots: int = 6) -> DataF
     return out.select(*df.columns, *[F.col("_f")[i].alias(f"f{i}") for i in range(slots)])
 
 
-def fit(train: DataFrame, reg_param: float = 0.1, max_iter: int = 100, **kw) -> PipelineModel:
-    return fraud_pipeline(train, reg_param, max_iter, **kw).fit(train)
+def _inputs(stages: list) -> list[Column]:
+    """The assembled inputs of the feature ``stages``: numbers, then a 0/1 column for each category but the last.
+
+    A missing number or an unknown category is an error, as it is in the stages.
+    """
+    assembler = next(s for s in stages if isinstance(s, VectorAssembler))
+    indexer = stages[0] if isinstance(stages[0], StringIndexerModel) else None
+    names = assembler.getInputCols()
+    inputs = []
+    for name in names[:-1] if indexer else names:
+        value = F.col(name).cast("double")
+        missing = F.raise_error(f"cannot use a row without {name}")
+        inputs.append(F.when(value.isNotNull() & ~F.isnan(value), value).otherwise(missing))
+    if indexer:
+        category, labels = F.col(indexer.getInputCol()).cast("string"), indexer.labels
+        unknown = F.raise_error(f"cannot use a row with an unknown {indexer.getInputCol()}")
+        for label in labels[:-1]:
+            inputs.append(F.when(category == label, 1.0).when(category.isin(*labels), 0.0).otherwise(unknown))
+    return inputs
+
+
+def standardised(stages: list) -> list[Column]:
+    """The slots of ``scaled_features`` that the fitted feature ``stages`` give, as columns."""
+    scaler = next(s for s in stages if isinstance(s, StandardScalerModel))
+    moments = zip(_inputs(stages), scaler.mean.toArray().tolist(), scaler.std.toArray().tolist())
+    return [(x - F.lit(mean)) * F.lit(1 / std if std else 0.0) for x, mean, std in moments]
+
+
+def fit_features(train: DataFrame, numeric: list[str] = NUMERIC, categorical: str | None = CATEGORICAL) -> list:
+    """The fitted :func:`feature_stages`."""
+    *encoders, scaler = feature_stages(train, numeric, categorical)
+    fitted = Pipeline(stages=encoders).fit(train).stages
+    return [*fitted, scaler.fit(train.select(array_to_vector(F.array(*_inputs(fitted))).alias("features")))]
+
+
+def fit(train: DataFrame, reg_param: float = 0.1, max_iter: int = 100, numeric: list[str] = NUMERIC,
+        categorical: str | None = CATEGORICAL, label: str = LABEL) -> PipelineModel:
+    """The fitted :func:`fraud_pipeline`."""
+    stages = fit_features(train, numeric, categorical)
+    rows = train.select(label, array_to_vector(F.array(*standardised(stages))).alias("scaled_features"))
+    return PipelineModel([*stages, logistic(reg_param, max_iter, label).fit(rows)])
 
 
 def coefficients(model: PipelineModel, terms: list[str] = TERMS) -> list[tuple[str, float]]:
@@ -96,13 +141,18 @@ def coefficients(model: PipelineModel, terms: list[str] = TERMS) -> list[tuple[s
     ]
 
 
+def _margin(lr: LogisticRegressionModel, slots: list[Column]) -> Column:
+    """Log-odds of fraud from the standardised inputs."""
+    weighted = [slot * F.lit(w) for slot, w in zip(slots, lr.coefficients.toArray().tolist())]
+    return reduce(add, weighted) + F.lit(float(lr.intercept))
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Append ``probability`` (of fraud, double) and ``prediction`` (0/1 int)."""
-    out = model.transform(df)
-    return out.select(
-        *df.columns,
-        fraud_probability().alias("probability"),
-        F.col("prediction").cast("int").alias("prediction"),
+    *stages, lr = model.stages
+    probability = 1 - 1 / (1 + F.exp(_margin(lr, standardised(stages))))
+    return df.select("*", probability.alias("probability")).select(
+        *df.columns, "probability", (F.col("probability") > lr.getThreshold()).cast("int").alias("prediction")
     )
 
 
@@ -181,30 +231,29 @@ def tune(train: DataFrame, reg_params: list[float] = REG_PARAMS, max_iters: list
     (ties to the earlier grid point) and is refitted on all of ``train``.
     """
     held = uniform_below(salt, "transaction_id", validation_share)
-    features = Pipeline(stages=feature_stages(train, numeric, categorical)).fit(train)
+    stages = fit_features(train, numeric, categorical)
+    slots = {f"f{i}": slot for i, slot in enumerate(standardised(stages))}
     path = work_path(train.sparkSession, "tuning_rows", fresh=True)
-    features.transform(train).select("scaled_features", label, held.alias("held")).write.parquet(path)
-    rows = train.sparkSession.read.parquet(path)
-    fit_x, valid_x = rows.filter(~F.col("held")), rows.filter("held")
+    train.select(label, held.alias("held"), *[slot.alias(name) for name, slot in slots.items()]).write.parquet(path)
+    stored = train.sparkSession.read.parquet(path)
+    rows = stored.select(label, "held", array_to_vector(F.array(*slots)).alias("scaled_features"))
+    fit_x, valid_x = rows.filter(~F.col("held")), stored.filter("held")
     grid = [(r, m) for r in reg_params for m in max_iters]
     fitted = _fit_grid(fit_x, reg_params, max_iters, label)
     # Score every different model on the validation rows in one plan and
     # compute all validation AUCs with one grouped AUC query.
     models = list({id(m): m for m in fitted.values()}.values())
-    vec, probs = F.col("_slots"), []
-    for i, lr_model in enumerate(models):
-        margin = F.lit(float(lr_model.intercept))
-        for j, wj in enumerate(lr_model.coefficients.toArray().tolist()):
-            margin = margin + vec[j] * F.lit(float(wj))
-        probs.append(F.struct(F.lit(i).alias("model"), (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability")))
-    slots = valid_x.select(label, vector_to_array("scaled_features").alias("_slots"))
-    stacked = slots.select(label, F.inline(F.array(*probs)))
+    probs = [
+        F.struct(F.lit(i).alias("model"), (1 / (1 + F.exp(-_margin(m, [F.col(c) for c in slots])))).alias("probability"))
+        for i, m in enumerate(models)
+    ]
+    stacked = valid_x.select(label, F.inline(F.array(*probs)))
     aucs = {id(models[r.model]): r.roc_auc for r in roc_auc(stacked, "probability", label, by=["model"]).collect()}
     results = [(reg, iters, aucs.get(id(fitted[reg, iters]))) for reg, iters in grid]
     best = max(range(len(results)), key=lambda i: (results[i][2] if results[i][2] is not None else float("-inf"), -i))
     reg, iters, _ = results[best]
     winner = logistic(reg, iters, label).fit(rows)
-    return TuningResult(PipelineModel([*features.stages, winner]), reg, iters, results)
+    return TuningResult(PipelineModel([*stages, winner]), reg, iters, results)
 
 
 def tuning_report(spark, result: TuningResult) -> DataFrame:

@@ -9,6 +9,7 @@ given.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,15 +146,13 @@ def train_simple(spark: SparkSession, root: str, store: str,
     path = f"{store}/models/{runs.new_run_id()}"
     result.model.write().save(path)
     in_test = uniform_below("split", "transaction_id", 0.2)
-    counts = rows.agg(
-        F.count_if(~in_test).alias("train_rows"), F.count_if(in_test).alias("test_rows")
-    ).first()
+    counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(in_test).alias("test_rows")).first()
     params = {"optimal_regParam": str(result.reg_param), "optimal_maxIter": str(result.max_iter)}
     metrics = [] if test_auc is None else [("test_roc_auc", 0, test_auc)]
     run_id = runs.record_run(spark, store, SIMPLE_EXPERIMENT, params, metrics, None, path)
     return {
         "run_id": run_id, "model_path": path, "reg_param": float(result.reg_param),
-        "max_iter": int(result.max_iter), "train_rows": counts.train_rows, "test_rows": counts.test_rows,
+        "max_iter": int(result.max_iter), "train_rows": counts.rows - counts.test_rows, "test_rows": counts.test_rows,
         "test_auc": test_auc,
     }
 
@@ -169,14 +168,21 @@ def train_simple_model(spark: SparkSession, root: str, store: str | None = None)
 
 
 def score_with_model(spark: SparkSession, rows: DataFrame, model_path: str, out: str) -> DataFrame:
-    """Score rows with a saved model; write predictions and unscorable rows apart."""
+    """Score rows with a saved model; write predictions and unscorable rows apart.
+
+    Both tables are written from one pass over ``rows``, which keeps the model inputs.
+    """
     loaded = PipelineModel.load(model_path)
-    rows = features.add_features(rows)
-    ok = model.scorable(rows, loaded)
-    model.score(loaded, rows.filter(ok)).select("transaction_id", "probability", "prediction").write.parquet(
-        f"{out}/predictions"
-    )
-    rows.filter(~ok).select("transaction_id").write.parquet(f"{out}/unscorable")
+    rows = features.add_features(rows).select("transaction_id", *model.NUMERIC, model.CATEGORICAL)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ok = model.scorable(rows, loaded)
+        model.score(loaded, rows.filter(ok)).select("transaction_id", "probability", "prediction").write.parquet(
+            f"{out}/predictions"
+        )
+        rows.filter(~ok).select("transaction_id").write.parquet(f"{out}/unscorable")
+    finally:
+        rows.unpersist()
     return spark.read.parquet(f"{out}/predictions")
 
 
