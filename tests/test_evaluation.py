@@ -132,6 +132,12 @@ def test_grouped_areas_shuffle_the_scores_once_and_draws_hash_once(spark):
     assert "ReusedExchange" in areas._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
+def test_grouped_scores_are_not_gathered_by_group(spark):
+    rows = spark.range(1000).selectExpr("id % 3 g", "rand(1) score", "int(id % 2) tx_fraud")
+    with_scores = evaluation.roc_auc(rows, by=["g"])._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner.*rightHint=\(strategy=broadcast\)", with_scores)
+
+
 def test_running_sums_of_many_values_are_exact(spark):
     value = F.xxhash64("id") % 1_000_003 + F.col("id") / 1_000_000
     rows = spark.range(600_000).select((F.col("id") % 2).alias("g"), value.alias("x"), (F.col("id") % 3).alias("n"))

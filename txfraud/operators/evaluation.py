@@ -37,15 +37,15 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
     key = F.col(score).cast("double")
     accuracy = max(1000, 10 * buckets)  # the bounds only need to balance the buckets, not to be exact
     if by:
-        # One row per group with a fixed-size array; AQE broadcasts it when
-        # its measured size is small and shuffles otherwise.
+        # One row per group with at most ``buckets`` numbers.  It is broadcast: a join by
+        # shuffle would bring all scores of a group into one task.
         # Scores without weight need no range.  As the weights are read here
         # too, both sides of the join share one shuffle of the scores.
         bounds = per_score.groupBy(*[F.col(c).alias(f"_by_{i}") for i, c in enumerate(by)]).agg(
             range_bounds(F.when(F.col("_p") + F.col("_n") > 0, key), buckets, accuracy).alias("_bounds")
         )
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_by_{i}")) for i, c in enumerate(by)])
-        return per_score.join(bounds, same).select(
+        return per_score.join(F.broadcast(bounds), same).select(
             per_score["*"], bucket_of(key, F.col("_bounds"), buckets).alias("_bucket")
         )
     row = per_score.agg(range_bounds(key, buckets, accuracy)).first()
