@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, duckdb_frame
+from txfraud.functions.columns import strip_outer_whitespace
 from txfraud.plans import lines as jobs
 from txfraud.schema import LINE_SCHEMA
 from txfraud.sources import lines
@@ -111,3 +112,8 @@ def test_line_break_inside_a_field_is_malformed(spark):
     good = "7,2025-06-01 10:00:00,1,5,1.0,0,0,0,0"
     rows = lines.parse_lines(_lines(spark, [good, good.replace(",1,5", ",1\n,5")])).collect()
     assert sorted(r.malformed for r in rows) == [False, True]
+
+
+def test_only_outer_spaces_tabs_and_line_ends_are_removed(spark):
+    rows = spark.createDataFrame([("\t a b \r\n",), (" a \u2028",), (" \n",), (None,)], "value string")
+    assert [r[0] for r in rows.select(strip_outer_whitespace("value")).collect()] == ["a b", "a \u2028", "", None]
