@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, duckdb_frame
 from txfraud.operators import evaluation, sampling
-from txfraud.operators.ranking import bucket_of, sum_before
+from txfraud.operators.ranking import bucket_of, sum_before, with_bucket
 from txfraud.plans import evaluation as ev
 from txfraud.plans import sampling as sp
 
@@ -153,3 +153,12 @@ def test_ranges_count_the_bounds_below_a_value(spark):
     rows = spark.createDataFrame([(v, b) for v in (-1.0, 1.0, 1.5, 9.0) for b in (bounds, None)], "v double, b array<double>")
     found = [r[0] for r in rows.select(bucket_of(F.col("v"), F.col("b"), 6)).collect()]
     assert found == [0, 0, 1, 0, 3, 0, 5, 0]
+
+
+def test_ranges_are_searched_in_compiled_steps(spark):
+    rows = spark.range(200).selectExpr("id / 10 AS v", "IF(id % 9 = 0, NULL, transform(sequence(1, id % 12), x -> x * 1.5D)) AS b")
+    both = with_bucket(rows, F.col("v"), "b", 13, "steps").withColumn("whole", bucket_of(F.col("v"), F.col("b"), 13))
+    assert both.where("steps != whole").isEmpty() and both.where("steps > 5").count() > 0
+    scores = spark.range(1000).selectExpr("id % 3 g", "rand(1) score", "int(id % 2) tx_fraud")
+    plan = evaluation.roc_auc(scores, by=["g"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan

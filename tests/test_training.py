@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql
-from txfraud.operators import model, runs
+from txfraud.operators import model, runs, sampling
 from txfraud.plans import training as jobs
 from txfraud.plans.requests import validate_requests
 
@@ -160,3 +160,22 @@ def test_rows_to_score_are_computed_once(spark, root, scratch):
     scored = jobs.score_with_model(spark, rows, f"{scratch}/m", f"{scratch}/s").select("transaction_id")
     aside = spark.read.parquet(f"{scratch}/s/unscorable")
     assert scored.union(aside).distinct().count() == scored.count() + aside.count() == 1000
+
+
+def test_sides_are_drawn_once(spark, small_root):
+    train, test = jobs._sides(spark, small_root)
+    plans = [side._jdf.queryExecution().optimizedPlan().toString() for side in (train, test)]
+    assert not any("md5" in plan for plan in plans)
+    drawn = sampling.random_split(jobs.training_rows(spark, small_root))
+    for side, expected in zip((train, test), drawn):
+        assert side.exceptAll(expected.select(*side.columns)).isEmpty() and side.count() == expected.count()
+
+
+def test_features_learned_in_one_aggregate_equal_the_stages(spark, root):
+    train, _ = jobs._sides(spark, root)
+    expected = model.Pipeline(stages=model.feature_stages(train)).fit(train).stages
+    found = model.fit_features(train)
+    assert found[0].labels == expected[0].labels
+    for learned in ("mean", "std"):
+        values = [getattr(stages[-1], learned).toArray() for stages in (found, expected)]
+        assert values[0] == pytest.approx(values[1], rel=1e-9)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txfraud.functions.columns import utc_date
-from txfraud.operators.ranking import bucket_of, bucketize, range_bounds, sum_before
+from txfraud.operators.ranking import bucketize, range_bounds, sum_before, with_bucket
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -45,9 +45,8 @@ def _score_buckets(per_score: DataFrame, by: list[str], score: str, buckets: int
             range_bounds(F.when(F.col("_p") + F.col("_n") > 0, key), buckets, accuracy).alias("_bounds")
         )
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_by_{i}")) for i, c in enumerate(by)])
-        return per_score.join(F.broadcast(bounds), same).select(
-            per_score["*"], bucket_of(key, F.col("_bounds"), buckets).alias("_bucket")
-        )
+        ranged = with_bucket(per_score.join(F.broadcast(bounds), same), key, "_bounds", buckets, "_bucket")
+        return ranged.select(*per_score.columns, "_bucket")
     row = per_score.agg(range_bounds(key, buckets, accuracy)).first()
     edges = sorted(set(row[0])) if row and row[0] else []
     return bucketize(per_score, key, edges, "_bucket")

@@ -14,6 +14,7 @@ to the next for every row, which takes several times as long as the model.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -41,19 +42,25 @@ REG_PARAMS = [0.0, 0.1, 0.5]
 MAX_ITERS = [100, 500, 1000]
 
 
-def category_indexer(train: DataFrame, categorical: str = CATEGORICAL) -> StringIndexerModel:
-    """Index all times of day, the most frequent in ``train`` first and absent ones last."""
-    counts = {str(r[0]): r[1] for r in train.groupBy(categorical).count().collect()}
+def category_indexer(train: DataFrame, categorical: str = CATEGORICAL,
+                     counts: dict[str, int] | None = None) -> StringIndexerModel:
+    """Index all times of day, the most frequent in ``train`` first and absent ones last.
+
+    ``counts`` are the rows of each in ``train``, if they are known.
+    """
+    if counts is None:
+        counts = {str(r[0]): r[1] for r in train.groupBy(categorical).count().collect()}
     labels = sorted(CATEGORIES, key=lambda c: (-counts.get(c, 0), c))
     return StringIndexerModel.from_labels(labels, categorical, f"{categorical}_index", "error")
 
 
-def feature_stages(train: DataFrame, numeric: list[str] = NUMERIC, categorical: str | None = CATEGORICAL) -> list:
+def feature_stages(train: DataFrame, numeric: list[str] = NUMERIC, categorical: str | None = CATEGORICAL,
+                   counts: dict[str, int] | None = None) -> list:
     """Index, one-hot, assemble and standardise; output column ``scaled_features``."""
     stages, inputs = [], list(numeric)
     if categorical:
         stages += [
-            category_indexer(train, categorical),
+            category_indexer(train, categorical, counts),
             OneHotEncoder(inputCols=[f"{categorical}_index"], outputCols=[f"{categorical}_encoded"], dropLast=True),
         ]
         inputs.append(f"{categorical}_encoded")
@@ -120,10 +127,29 @@ def standardised(stages: list) -> list[Column]:
 
 
 def fit_features(train: DataFrame, numeric: list[str] = NUMERIC, categorical: str | None = CATEGORICAL) -> list:
-    """The fitted :func:`feature_stages`."""
-    *encoders, scaler = feature_stages(train, numeric, categorical)
+    """The fitted :func:`feature_stages`, from one aggregate over ``train``.
+
+    The scaler learns nothing but the mean and deviation of each input, so it is
+    fitted on two rows that have the same ones.
+    """
+    number = {c: F.col(c).cast("double") for c in numeric}
+    categories = CATEGORIES if categorical else []
+    found = train.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.avg(x).alias(f"mean_{c}") for c, x in number.items()],
+        *[F.stddev_samp(x).alias(f"std_{c}") for c, x in number.items()],
+        *[F.count_if(F.col(categorical).cast("string") == c).alias(f"rows_{c}") for c in categories],
+    ).first()
+    counts = {c: found[f"rows_{c}"] for c in categories}
+    *encoders, scaler = feature_stages(train, numeric, categorical, counts)
     fitted = Pipeline(stages=encoders).fit(train).stages
-    return [*fitted, scaler.fit(train.select(array_to_vector(F.array(*_inputs(fitted))).alias("features")))]
+    moments = [(found[f"mean_{c}"] or 0.0, found[f"std_{c}"] or 0.0) for c in numeric]
+    for label in fitted[0].labels[:-1] if categorical else []:
+        share = counts[label] / max(found["rows"], 1)
+        moments.append((share, math.sqrt(share * (1 - share) * found["rows"] / max(found["rows"] - 1, 1))))
+    side = F.col("id") * 2 - 1
+    two = array_to_vector(F.array(*[F.lit(mean) + side * F.lit(std / math.sqrt(2)) for mean, std in moments]))
+    return [*fitted, scaler.fit(train.sparkSession.range(0, 2, 1, 1).select(two.alias("features")))]
 
 
 def fit(train: DataFrame, reg_param: float = 0.1, max_iter: int = 100, numeric: list[str] = NUMERIC,

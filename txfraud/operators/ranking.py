@@ -32,6 +32,19 @@ def bucket_of(value: Column, bounds: Column, buckets: int) -> Column:
     return F.reduce(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) < value, at + step).otherwise(at))
 
 
+def with_bucket(df: DataFrame, value: Column, bounds: str, buckets: int, out: str) -> DataFrame:
+    """Add ``out``, the :func:`bucket_of` ``value`` among the ``bounds`` of its row.
+
+    Every step of the search is a column of its own, which Spark compiles; a
+    function over an array is interpreted for each row.
+    """
+    df = df.withColumn(out, F.lit(0))
+    for k in reversed(range(buckets.bit_length())):
+        further = F.col(out) + (1 << k)
+        df = df.withColumn(out, F.when(F.get(bounds, further - 1) < value, further).otherwise(F.col(out)))
+    return df
+
+
 def bucketize(df: DataFrame, value: Column, edges: list[float], out: str) -> DataFrame:
     """Add ``out``: the range of ``value`` between sorted ``edges`` (binary search).
 
@@ -65,8 +78,7 @@ def sum_before(df: DataFrame, by: list[str], order: str, values: list[str], buck
         # totals below must be of the same ranges as the running sums.
         found = d.groupBy(*by).agg(range_bounds(F.col("_key"), buckets, 10000).alias("_bounds"))
         bounds = df.sparkSession.createDataFrame(found.collect(), found.schema)
-        d = d.join(F.broadcast(bounds), by, "left").withColumn("_bucket", bucket_of(F.col("_key"), F.col("_bounds"), buckets))
-        d = d.drop("_bounds")
+        d = with_bucket(d.join(F.broadcast(bounds), by, "left"), F.col("_key"), "_bounds", buckets, "_bucket").drop("_bounds")
         # Without this exchange the join would leave each group in one task.
         d = d.repartition(*by, "_bucket")
     else:

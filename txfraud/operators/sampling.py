@@ -29,16 +29,20 @@ def split_side(df: DataFrame, test_size: float = 0.2, salt: str = "split", key:
     return df.withColumn("side", F.when(in_test, F.lit("test")).otherwise(F.lit("train")))
 
 
-def random_split(df: DataFrame, test_size: float = 0.2, salt: str = "split", key: str = "transaction_id",
-                 method: str = "hash", seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Disjoint (train, test) of about 1 - test_size and test_size of the rows."""
-    marked = split_side(df, test_size, salt, key, method, seed)
+def sides(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (train, test) rows of a table with ``side``."""
     return (
         marked.filter(F.col("side") == "train").drop("side"),
         marked.filter(F.col("side") == "test").drop("side"),
     )
 
 
+def random_split(df: DataFrame, test_size: float = 0.2, salt: str = "split", key: str = "transaction_id",
+                 method: str = "hash", seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Disjoint (train, test) of about 1 - test_size and test_size of the rows."""
+    return sides(split_side(df, test_size, salt, key, method, seed))
+
+
 def stratified_side(df: DataFrame, label: str = "tx_fraud", test_size: float = 0.2, salt: str = "split",
                     key: str = "transaction_id") -> DataFrame:
     """Per-class split of rows labelled 0 or 1; salt ``<salt>:<label>`` per class.
@@ -54,11 +58,7 @@ def stratified_side(df: DataFrame, label: str = "tx_fraud", test_size: float = 0
 
 def stratified_split(df: DataFrame, label: str = "tx_fraud", test_size: float = 0.2, salt: str = "split",
                      key: str = "transaction_id") -> tuple[DataFrame, DataFrame]:
-    marked = stratified_side(df, label, test_size, salt, key)
-    return (
-        marked.filter(F.col("side") == "train").drop("side"),
-        marked.filter(F.col("side") == "test").drop("side"),
-    )
+    return sides(stratified_side(df, label, test_size, salt, key))
 
 
 def combine_classes(*parts: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ given.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txfraud.functions.columns import uniform_below
 from txfraud.operators import features, model, runs, sampling
 from txfraud.operators.evaluation import roc_auc
 from txfraud.operators.history import promotion_decisions
@@ -58,19 +59,34 @@ def labelled_history(spark: SparkSession, root: str) -> DataFrame:
     return features.add_features(strict(spark, root)).filter(F.col("tx_fraud").isin(0, 1))
 
 
+def _written(rows: DataFrame, name: str, store: str | None) -> DataFrame:
+    """``rows`` written once (unpartitioned; training scans all of them) and read back."""
+    spark = rows.sparkSession
+    path = f"{store}/{name}/{runs.new_run_id()}" if store else work_path(spark, name, fresh=True)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def training_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Strict-cleaned labelled rows with model features, from a written table.
 
-    The rows are written once (unpartitioned; training scans all of them)
-    and read back, which cuts the lineage before the iterative fits.
+    This cuts the lineage before the iterative fits.
+    """
+    return _written(labelled_history(spark, root), "training_rows", store)
+
+
+def rows_with_side(spark: SparkSession, root: str, store: str | None = None,
+                   assign: Callable[[DataFrame], DataFrame] = sampling.split_side) -> DataFrame:
+    """:func:`training_rows` with the ``side`` that ``assign`` gives them.
+
+    The side is written with the rows, so that no later pass draws it again.
     """
-    path = f"{store}/training_rows/{runs.new_run_id()}" if store else work_path(spark, "training_rows", fresh=True)
-    labelled_history(spark, root).write.parquet(path)
-    return spark.read.parquet(path)
+    rows = labelled_history(spark, root).select("transaction_id", model.LABEL, *model.NUMERIC, model.CATEGORICAL)
+    return _written(assign(rows), "training_rows", store)
 
 
 def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return sampling.random_split(training_rows(spark, root))
+    return sampling.sides(rows_with_side(spark, root))
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -137,16 +153,15 @@ def _history(spark: SparkSession, root: str, store: str) -> tuple[DataFrame, Dat
 def train_simple(spark: SparkSession, root: str, store: str,
                  grid: tuple[list[float], list[int]] = (model.REG_PARAMS, model.MAX_ITERS)) -> dict:
     """Tune on the hashed training side, evaluate on the test side, save and record."""
-    rows = training_rows(spark, root, store)
-    train, test = sampling.random_split(rows)
+    rows = rows_with_side(spark, root, store)
+    train, test = sampling.sides(rows)
     result = model.tune(train, *grid)
     scored = model.score(result.model, test)
     auc_row = roc_auc(scored, "probability").first()
     test_auc = None if auc_row is None else auc_row.roc_auc
     path = f"{store}/models/{runs.new_run_id()}"
     result.model.write().save(path)
-    in_test = uniform_below("split", "transaction_id", 0.2)
-    counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(in_test).alias("test_rows")).first()
+    counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("side") == "test").alias("test_rows")).first()
     params = {"optimal_regParam": str(result.reg_param), "optimal_maxIter": str(result.max_iter)}
     metrics = [] if test_auc is None else [("test_roc_auc", 0, test_auc)]
     run_id = runs.record_run(spark, store, SIMPLE_EXPERIMENT, params, metrics, None, path)
