@@ -179,3 +179,11 @@ def test_features_learned_in_one_aggregate_equal_the_stages(spark, root):
     for learned in ("mean", "std"):
         values = [getattr(stages[-1], learned).toArray() for stages in (found, expected)]
         assert values[0] == pytest.approx(values[1], rel=1e-9)
+
+
+def test_rebalanced_rows_are_written_once_for_all_fits(spark, small_root, scratch):
+    jobs.train_validate(spark, small_root, scratch, replicates=2, grid=([0.1], [5]))
+    train, _ = sampling.stratified_split(jobs.training_rows(spark, small_root))
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/balanced_rows")
+    expected = sampling.downsample_majority(train).select("transaction_id")
+    assert written.select("transaction_id").exceptAll(expected).isEmpty() and written.count() == expected.count()

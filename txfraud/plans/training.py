@@ -223,9 +223,8 @@ def train_validate(spark: SparkSession, root: str, store: str, experiment: str =
     the same promotion rule as for recorded runs, applied with the new run
     as the experiment's latest.  The model is saved only when promoted.
     """
-    rows = training_rows(spark, root, store)
-    train, test = sampling.stratified_split(rows)
-    balanced = sampling.downsample_majority(train)
+    train, test = sampling.sides(rows_with_side(spark, root, store, sampling.stratified_side))
+    balanced = _written(sampling.downsample_majority(train), "balanced_rows", store)
     result = model.tune(balanced, *grid)
     scored = model.score(result.model, test)
     weighted = sampling.bootstrap_weights(scored, replicates)
