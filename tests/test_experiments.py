@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -148,3 +149,14 @@ def test_top_share_ranks_ties_by_key(spark):
         own = sorted((-v, i) for i, h, v in values if h == g)
         expected |= {(g, k + 1): i for k, (_, i) in enumerate(own[: len(own) // 20])}
     assert found == expected
+
+
+def test_backtest_months_are_written_by_many_tasks(spark, small_root, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "work_path", lambda *a, **k: f"{scratch}/months")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.retraining_backtest(spark, small_root)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for month in ("2025-03-01", "2025-04-01", "2025-05-01"):
+        assert len(list(Path(f"{scratch}/months/month={month}").glob("*.parquet"))) > 1

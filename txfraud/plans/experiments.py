@@ -23,7 +23,7 @@ from txfraud.operators.ranking import top_share
 from txfraud.plans.behaviour import stored, transaction_history_features
 from txfraud.plans.cleaning import STRICT_TRANSACTIONS_SQL, strict
 from txfraud.plans.streams import CLEANED_LINES_SQL
-from txfraud.plans.training import labelled_history, training_rows
+from txfraud.plans.training import labelled_history, rows_with_side
 from txfraud.session import use_utc, work_path
 from txfraud.sources.lines import clean_lines, parse_lines
 from txfraud.sources.tables import read_table, with_tx_date
@@ -35,12 +35,14 @@ def retraining_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per month, the ROC AUC of a model refitted on all earlier months and of the first such model.
 
     The cleaned history is written once, partitioned by month, and every fit
-    and test reads the months it needs.  A model whose training rows lack a
+    and test reads the months it needs.  Every task of the cleaning writes its
+    part of a month, so that a month is also read by many tasks.  A model whose training rows lack a
     class has no area, and neither has a month whose rows lack one.
     """
     path = work_path(spark, "rows_by_month", fresh=True)
     rows = features.add_features(labelled(strict(spark, root))).withColumn("month", F.trunc(utc_date("tx_datetime"), "month"))
-    rows.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+    rows = rows.select("month", model.LABEL, *model.NUMERIC, model.CATEGORICAL)
+    rows.write.partitionBy("month").parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
     counts = rows.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("tx_fraud") == 1).alias("frauds"))
     months = counts.orderBy("month").collect()
@@ -107,7 +109,7 @@ def calibrated_model(fitted: PipelineModel, rows: DataFrame) -> PipelineModel:
 
 def calibrate_fraud_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Train on rebalanced rows, learn true fraud rates on the held-out side, and save both as one model."""
-    train, test = sampling.stratified_split(training_rows(spark, root))
+    train, test = sampling.sides(rows_with_side(spark, root, assign=sampling.stratified_side))
     fitted = model.fit(sampling.downsample_majority(train))
     path = out or work_path(spark, "models", "calibrate_fraud_model", fresh=True)
     calibrated_model(fitted, test).write().save(path)
@@ -122,7 +124,7 @@ def daily_fraud_alerts(spark: SparkSession, root: str, out: str | None = None) -
     The model is fitted on the history; labels of the live lines play no part.
     """
     use_utc(spark)
-    train, _ = sampling.random_split(training_rows(spark, root))
+    train, _ = sampling.sides(rows_with_side(spark, root))
     live = with_tx_date(clean_lines(parse_lines(read_table(spark, root, "tx_lines"))))
     scored = model.score(model.fit(train), features.add_features(live))
     scored = scored.withColumn("expected_loss", F.col("probability") * F.col("tx_amount"))
