@@ -134,3 +134,17 @@ def test_empty_benchmark_and_no_documents(spark, docs, no_docs):
     one = spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")
     assert decontamination.find_leaks(docs, none).count() == 0
     assert decontamination.find_leaks(no_docs, one).count() == 0
+
+
+def test_tables_of_finished_steps_are_removed(spark):
+    from pathlib import Path
+
+    from txfraud.llm.jaccard import near_duplicates
+    from txfraud.session import work_path
+
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat_ws(' ', 'one two three four five six seven eight', id % 4) AS text")
+    assert near_duplicates(docs).select("component_id").distinct().count() <= 4
+    folder = Path(work_path(spark, "llm").removeprefix("file:"))
+    for name in ("profiles", "shared_tokens", "token_members", "fragments", "open_tokens"):
+        assert not any((folder / name).iterdir())
+    assert any((folder / "sets").iterdir())

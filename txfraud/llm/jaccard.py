@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txfraud.llm.scratch import written
+from txfraud.llm.scratch import dropped, written
 from txfraud.llm.text import Words, hashed_words, window_hashes
 
 SHINGLE = 5
@@ -173,7 +173,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, ranks: np.nda
         .distinct()  # a repeated row gives its fragments twice
     )
     total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    return total.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+    linked = total.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+    linked = written(linked, "verified")
+    dropped(parts)
+    return linked
 
 
 def _crowded(open_: DataFrame) -> DataFrame:
@@ -207,7 +210,7 @@ def connected(links: DataFrame) -> DataFrame:
     until nothing changes.
     """
     edges = written(links.union(links.select("b", "a")).distinct().toDF("node", "other"), "links")
-    labels = written(
+    labels = stored = written(
         edges.groupBy("node").agg(F.min("other").alias("o")).select("node", F.least("node", "o").alias("label")), "labels"
     )
     while True:
@@ -215,8 +218,10 @@ def connected(links: DataFrame) -> DataFrame:
         least = labels.join(around, "node").select("node", "label", F.least("label", "near").alias("next"))
         jump = labels.select(F.col("node").alias("next"), F.col("label").alias("beyond"))
         moved = written(least.join(jump, "next").select("node", "label", F.least("next", "beyond").alias("next")), "labels")
-        labels = moved.select("node", F.col("next").alias("label"))
+        dropped(stored)
+        stored, labels = moved, moved.select("node", F.col("next").alias("label"))
         if moved.where("label != next").isEmpty():
+            dropped(edges)
             return labels
 
 
@@ -230,16 +235,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     """
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     ranks = _frequency_ranks(source, size)
-    rows = written(_profiles(source, ranks, size, percent), "sets")
-    sets = rows.where("signature is not null").select("signature", "n", "prefix").dropDuplicates(["signature"])
+    profiles = written(_profiles(source, ranks, size, percent), "profiles")
+    rows = written(profiles.select("id", "n", "signature"), "signatures")
+    sets = profiles.where("signature is not null").select("signature", "n", "prefix").dropDuplicates(["signature"])
+    sets = written(sets, "sets")
+    dropped(profiles)
     tokens = sets.select("signature", "n", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
     ends = tokens.groupBy("token").agg(F.min("signature").alias("least"), F.max("signature").alias("most"))
     several = written(ends.where("least < most").select("token"), "tokens_of_several")
     shared = written(tokens.join(several, "token"), "shared_tokens")
+    dropped(several)
 
     # The most central set of a token is the one with the largest share of its prefix found elsewhere.
     share = shared.groupBy("signature").agg((F.count("*") / F.first("length")).alias("share"))
     member = written(shared.join(share, "signature"), "token_members")
+    dropped(shared)
     centre = member.groupBy("token").agg(F.max(F.struct("share", "signature", "n")).alias("c"))
     votes = (
         member.join(centre, "token")
@@ -251,7 +261,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     best = votes.groupBy("a", "n_a").agg(F.max(F.struct("votes", "b", "n_b")).alias("v"))
     pairs = written(best.select("a", "v.b", "n_a", "v.n_b"), "centre_pairs")
     texts = rows.where("signature is not null").groupBy("signature").agg(F.min("id").alias("id"))
-    links = written(_verified(pairs, source, texts, ranks, size, percent), "centre_links")
+    links = _verified(pairs, source, texts, ranks, size, percent)
 
     classes = connected(links).toDF("signature", "label")
     known = member.join(classes, "signature", "left").select(
@@ -259,6 +269,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     )
     mixed = known.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("token")
     open_ = written(known.join(mixed, "token"), "open_tokens")
+    dropped(member)
     # The first n-gram that two linked sets share has the others they need after it in both prefixes.
     enough_left = F.least("left_a", "left_b") >= _votes_needed(percent)
 
@@ -276,6 +287,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         crowd = written(open_.join(crowded, "token", "left_semi").select("signature", "n", "label").distinct(), "crowd")
         pairs = pairs.union(partners(written(_rarest_first(crowd, source, texts, ranks, size, percent), "crowd_prefixes")))
     pairs = written(pairs.distinct(), "open_candidates")
+    dropped(open_)
     prefix = sets.select("signature", "prefix")
     shared_part = F.size(F.array_intersect("prefix_a", "prefix_b"))
     votes = (
