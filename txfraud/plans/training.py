@@ -77,7 +77,7 @@ def training_rows(spark: SparkSession, root: str, store: str | None = None) -> D
 
 def rows_with_side(spark: SparkSession, root: str, store: str | None = None,
                    assign: Callable[[DataFrame], DataFrame] = sampling.split_side) -> DataFrame:
-    """:func:`training_rows` with the ``side`` that ``assign`` gives them.
+    """The model inputs and label of :func:`training_rows` with the ``side`` that ``assign`` gives them.
 
     The side is written with the rows, so that no later pass draws it again.
     """
@@ -86,7 +86,7 @@ def rows_with_side(spark: SparkSession, root: str, store: str | None = None,
 
 
 def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return sampling.sides(rows_with_side(spark, root))
+    return sampling.sides(_written(sampling.split_side(labelled_history(spark, root)), "training_rows", None))
 
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
